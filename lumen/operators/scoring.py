@@ -58,8 +58,8 @@ def load_linear_model(coefs: DataFrame, version: str = "v1") -> LinearModel:
                        tuple(float(r["bias"]) for r in rows))
 
 
-def class_of(features: Column, model: LinearModel) -> Column:
-    """Predicted class id of one feature array (argmax, ties to the lowest class id)."""
+def class_scores(features: Column, model: LinearModel) -> Column:
+    """``bias + weights . features`` for every class, in class-id order, as an array."""
     scores = []
     for w, b in zip(model.weights, model.biases):
         dot = None
@@ -67,38 +67,59 @@ def class_of(features: Column, model: LinearModel) -> Column:
             term = F.lit(wi) * features[i]
             dot = term if dot is None else dot + term
         scores.append(F.lit(b) + dot)
-    arr = F.array(*scores)
+    return F.array(*scores)
+
+
+def argmax_class(scores: Column, model: LinearModel) -> Column:
+    """Class id of the highest score; the first (lowest id) wins ties."""
     ids = F.array(*[F.lit(c) for c in model.class_ids])
-    return F.element_at(ids, F.array_position(arr, F.array_max(arr)).cast("int"))
+    return F.element_at(ids, F.array_position(scores, F.array_max(scores)).cast("int"))
+
+
+def class_of(features: Column, model: LinearModel) -> Column:
+    """Predicted class id of one feature array (argmax, ties to the lowest class id)."""
+    return F.aggregate(F.array(class_scores(features, model)), F.lit(None).cast("int"),
+                       lambda _, s: argmax_class(s, model))
+
 
+def with_validation(events: DataFrame, body: str = "body", n_features: int = 4) -> DataFrame:
+    """Adds ``error_code`` (null when valid) and ``features`` (ARRAY<ARRAY<DOUBLE>>, valid only).
 
-def validate(body: Column, n_features: int = 4) -> tuple[Column, Column]:
-    """(error_code, feature rows as ARRAY<ARRAY<DOUBLE>>) for a request body column."""
-    parsed = F.try_parse_json(body)
-    tail_ok = F.regexp_replace(body, r"[ \t\n\r]+$", "").endswith("}")
-    values = F.try_variant_get(parsed, "$.values", "variant")
-    rows = F.try_variant_get(parsed, "$.values", "array<array<variant>>")
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT<")
+    The body is parsed once into a VARIANT column in its own projection, and the
+    checks read that column, so no expression re-parses the JSON.
+    """
+    text = F.col(body)
+    parsed = events.withColumn("_v", F.try_parse_json(text))
+    parts = parsed.withColumns({
+        "_schema": F.schema_of_variant("_v"),
+        "_vals": F.try_variant_get("_v", "$.values", "variant"),
+        "_rows": F.try_variant_get("_v", "$.values", "array<array<variant>>"),
+        "_tail": F.regexp_replace(text, r"[ \t\n\r]+$", "").endswith("}"),
+    })
+    rows = F.col("_rows")
+    is_object = F.col("_schema").startswith("OBJECT<")
     bad_row = F.exists(rows, lambda r: r.isNull() | (F.size(r) != n_features) | F.exists(
         r, lambda x: ~F.schema_of_variant(x).rlike(NUMERIC_TYPE)))
-    error = (F.when(body.isNull(), F.lit("missing_body"))
-             .when(parsed.isNull() | (is_object & ~tail_ok), F.lit("invalid_json"))
-             .when(~is_object | values.isNull() | F.is_variant_null(values), F.lit("missing_values"))
+    error = (F.when(text.isNull(), F.lit("missing_body"))
+             .when(F.col("_v").isNull() | (is_object & ~F.col("_tail")), F.lit("invalid_json"))
+             .when(~is_object | F.col("_vals").isNull() | F.is_variant_null("_vals"),
+                   F.lit("missing_values"))
              .when(rows.isNull() | (F.size(rows) == 0) | bad_row, F.lit("invalid_features")))
+    checked = parts.withColumn("error_code", error)
     features = F.transform(rows, lambda r: F.transform(r, lambda x: x.cast("double")))
-    return error, F.when(error.isNull(), features)
+    return checked.withColumn("features", F.when(F.col("error_code").isNull(), features)).drop(
+        "_v", "_schema", "_vals", "_rows", "_tail")
 
 
 def score_requests(events: DataFrame, model: LinearModel, body: str = "body",
                    keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Validated, scored requests: ``keep``, error_code, classes, n_rows, and the response."""
-    error, features = validate(F.col(body), model.n_features)
-    staged = events.select(*keep, error.alias("error_code"), features.alias("_x"))
-    classes = F.transform(F.col("_x"), lambda x: class_of(x, model))
-    scored = staged.select(*keep, "error_code", classes.alias("classes"),
-                           F.size("_x").alias("_n")).withColumn(
-        "n_rows", F.when(F.col("error_code").isNull(), F.col("_n").cast("int"))).drop("_n")
+    staged = with_validation(events.select(*keep, body), body, model.n_features)
+    scores = F.transform(F.col("features"), lambda x: class_scores(x, model))
+    classes = F.transform(scores, lambda s: argmax_class(s, model))
     ok = F.col("error_code").isNull()
+    scored = staged.select(*keep, "error_code", classes.alias("classes"),
+                           F.when(ok, F.size("features").cast("int")).alias("n_rows"))
     return scored.select(
         *keep, "error_code", "classes", "n_rows",
         F.when(ok, F.lit(200)).otherwise(F.lit(500)).alias("status_code"),
@@ -118,8 +139,11 @@ def predictions(scored: DataFrame, model: LinearModel) -> DataFrame:
     """One row per feature row of a valid request: event_id, row_index, class_id, class_name."""
     names = F.create_map(*[x for c, n in zip(model.class_ids, model.class_names)
                            for x in (F.lit(c), F.lit(n))])
-    valid = scored.where(F.col("error_code").isNull())
-    return valid.select("event_id", F.posexplode("classes").alias("row_index", "class_id")).select(
+    # Invalid requests have null classes.  The filter is on the generated column so
+    # that it stays above the generator: a filter on the input would be pushed below
+    # the JSON parse and repeat it.
+    rows = scored.select("event_id", F.posexplode_outer("classes").alias("row_index", "class_id"))
+    return rows.where(F.col("row_index").isNotNull()).select(
         "event_id", F.col("row_index").cast("int"), "class_id",
         F.element_at(names, F.col("class_id")).alias("class_name"))
 

@@ -18,9 +18,13 @@ from lumen.functions.text import text_lines, whitespace_tokens
 
 
 def tokens(lines: DataFrame, column: str = "value", keep: Iterable[str] = ()) -> DataFrame:
-    """One row per token of each non-null line: ``word`` plus the ``keep`` columns."""
+    """One row per token of each non-null line: ``word`` plus the ``keep`` columns.
+
+    A split never yields an empty array, so the outer explode equals the plain one;
+    it avoids the inferred non-empty filter that would split every line twice.
+    """
     return lines.where(F.col(column).isNotNull()).select(
-        *keep, F.explode(whitespace_tokens(column)).alias("word"))
+        *keep, F.explode_outer(whitespace_tokens(column)).alias("word"))
 
 
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -31,7 +35,7 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
 def document_lines(docs: DataFrame, column: str = "text") -> DataFrame:
     """Cut each non-null text into its line-feed separated lines, as ``value``."""
     return docs.where(F.col(column).isNotNull()).select(
-        F.explode(text_lines(column)).alias("value"))
+        F.explode_outer(text_lines(column)).alias("value"))
 
 
 def lookup_words(counts: DataFrame, words: Iterable[str]) -> DataFrame:

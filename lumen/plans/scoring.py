@@ -24,7 +24,8 @@ DEFAULT_MODEL = "v1"
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "scoring_events").dropDuplicates(["event_id"])
+    """Scoring events, one per ``event_id`` (redelivered events are identical rows)."""
+    return read_table(spark, base_dir, "scoring_events").distinct()
 
 
 def model(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL) -> ops.LinearModel:
@@ -46,17 +47,17 @@ def score_requests(spark: SparkSession, base_dir: str, version: str = DEFAULT_MO
 def validate_scoring_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event's first validation error (null when valid) and its feature-row count.
 
-    Invalid requests are also written to a quarantine table with their code.
+    One pass writes every event's code to a table partitioned by ``quarantined``;
+    the quarantined part also keeps the rejected body.
     """
-    ev = events(spark, base_dir)
-    error, feats = ops.validate(F.col("body"))
-    out = ev.select("event_id", "route", error.alias("error_code"),
-                    F.size(feats).cast("int").alias("_n"), "body").withColumn(
-        "n_rows", F.when(F.col("error_code").isNull(), F.col("_n")))
-    path = output_dir(spark, "scoring_quarantine")
-    out.where(F.col("error_code").isNotNull()).select(
-        "event_id", "route", "error_code", "body").write.mode("errorifexists").parquet(path)
-    return out.select("event_id", "route", "error_code", "n_rows")
+    checked = ops.with_validation(events(spark, base_dir).select("event_id", "route", "body"))
+    bad = F.col("error_code").isNotNull()
+    path = output_dir(spark, "scoring_validation")
+    checked.select("event_id", "route", "error_code",
+                   F.size("features").cast("int").alias("n_rows"),
+                   F.when(bad, F.col("body")).alias("body"), bad.alias("quarantined")).write.mode(
+        "errorifexists").partitionBy("quarantined").parquet(path)
+    return spark.read.parquet(path).select("event_id", "route", "error_code", "n_rows")
 
 
 def predict_classes(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL) -> DataFrame:
@@ -99,8 +100,6 @@ def model_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
                                 read_table(spark, base_dir, "model_coefs"))
 
 
-_V1 = "(SELECT * FROM model_coefs WHERE model_version = 'v1')"
-
 MODEL_CONFUSION_MATRIX_SQL = """
 WITH s AS (SELECT DISTINCT ON (sample_id) * FROM flower_samples),
 c AS (SELECT sample_id, lower(trim(species, ' ')) AS label,
