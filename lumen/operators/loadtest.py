@@ -129,32 +129,82 @@ def slow_requests_by_worker(requests: DataFrame, threshold_ms: float = 400.0) ->
 _HISTORY_POINTS = {"p50": "0.50", "p95": "0.95", "p99": "0.99"}
 
 
-def _running_median(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Nearest-rank median of all latencies up to each tick, for one run.
+MEDIAN_BUCKETS = 32  # value buckets per run for the running median
 
-    Input: pre-aggregated ``run_id, tick_s, v, c`` (count ``c`` of latency ``v``
-    completing in tick ``tick_s``) plus the run's grid ticks with null ``v``.
+
+def _bucket_medians(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Answer running rank queries inside one (run, value bucket).
+
+    Rows with a value ``v`` are counts ``c`` of that latency completing in
+    ``tick_s``; rows with ``need`` ask for the smallest value whose count of
+    values completed up to that tick, within the bucket, reaches ``need``.
     """
-    run = pdf["run_id"].iloc[0]
-    grid = np.sort(pdf.loc[pdf["v"].isna(), "tick_s"].unique())
-    vals = pdf.dropna(subset=["v"])
-    uniq = np.sort(vals["v"].unique())
-    counts = np.zeros(len(uniq), dtype=np.int64)
-    order = vals.sort_values("tick_s")
+    data = pdf[pdf["need"].isna()]
+    asks = pdf[pdf["need"].notna()].sort_values("tick_s")
+    if asks.empty:
+        return pd.DataFrame({"run_id": pd.Series([], dtype=object),
+                             "tick_s": pd.Series([], dtype="int64"),
+                             "total_median": pd.Series([], dtype="float64")})
+    uniq = np.sort(data["v"].unique())
+    order = data.sort_values("tick_s")
     ticks = order["tick_s"].to_numpy()
     idx = np.searchsorted(uniq, order["v"].to_numpy())
-    cs = order["c"].to_numpy()
-    out = np.full(len(grid), np.nan)
+    cs = order["c"].to_numpy().astype(np.int64)
+    counts = np.zeros(len(uniq), dtype=np.int64)
+    out = np.full(len(asks), np.nan)
     j = 0
-    for g, t in enumerate(grid):
+    for q, (t, need) in enumerate(zip(asks["tick_s"].to_numpy(), asks["need"].to_numpy())):
         while j < len(ticks) and ticks[j] <= t:
             counts[idx[j]] += cs[j]
             j += 1
-        total = counts.sum()
-        if total:
-            cum = np.cumsum(counts)
-            out[g] = uniq[np.searchsorted(cum * 2, total, side="left")]
-    return pd.DataFrame({"run_id": run, "tick_s": grid, "total_median": out})
+        cum = np.cumsum(counts)
+        k = np.searchsorted(cum, need, side="left")
+        if k < len(uniq):
+            out[q] = uniq[k]
+    return pd.DataFrame({"run_id": asks["run_id"].to_numpy(), "tick_s": asks["tick_s"].to_numpy(),
+                         "total_median": out})
+
+
+def running_median(rows: DataFrame, grid: DataFrame, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Nearest-rank median of all latencies completed up to each grid tick, per run.
+
+    Exact, without holding a run in one task: latencies are split into
+    ``buckets`` value ranges per run (bounds from a quantile sketch).  Running
+    counts per (run, bucket) locate, for every tick, the bucket holding the
+    median and the rank needed inside it; each (run, bucket) then answers its
+    own rank queries over its pre-aggregated (tick, latency) counts.
+    """
+    lat = rows.where(F.col("latency_ms").isNotNull())
+    bounds = lat.groupBy("run_id").agg(F.percentile_approx(
+        "latency_ms", [i / buckets for i in range(1, buckets)], 1000).alias("_bounds"))
+    cnt = lat.groupBy("run_id", "tick_s", F.col("latency_ms").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    cnt = cnt.join(bounds, "run_id").select(
+        "run_id", "tick_s", "v", "c",
+        F.size(F.filter("_bounds", lambda x: x < F.col("v"))).alias("b"))
+    coarse = cnt.groupBy("run_id", "b", "tick_s").agg(F.sum("c").alias("n"))
+    grid_b = grid.select("run_id", "tick_s",
+                         F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("b"))
+    upto = Window.partitionBy("run_id", "b").orderBy("tick_s").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = grid_b.join(coarse, ["run_id", "b", "tick_s"], "full").select(
+        "run_id", "b", "tick_s", F.sum(F.coalesce("n", F.lit(0))).over(upto).alias("cum"))
+    cum = cum.join(grid, ["run_id", "tick_s"], "left_semi")
+    by_b = Window.partitionBy("run_id", "tick_s").orderBy("b").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = cum.select("run_id", "tick_s", "b", "cum",
+                        F.sum("cum").over(by_b).alias("upto_b"),
+                        F.sum("cum").over(Window.partitionBy("run_id", "tick_s")).alias("total"))
+    half = F.floor((F.col("total") + 1) / 2)
+    asks = ranked.where((F.col("total") > 0) & (F.col("upto_b") >= half)
+                        & (F.col("upto_b") - F.col("cum") < half)).select(
+        "run_id", "b", "tick_s", F.lit(None).cast("double").alias("v"),
+        F.lit(None).cast("long").alias("c"),
+        (half - (F.col("upto_b") - F.col("cum"))).cast("long").alias("need"))
+    both = cnt.select("run_id", "b", "tick_s", "v", "c", F.lit(None).cast("long").alias("need")
+                      ).unionByName(asks)
+    return both.groupBy("run_id", "b").applyInPandas(
+        _bucket_medians, "run_id string, tick_s long, total_median double")
 
 
 def stats_history(requests: DataFrame, window_s: int = 10) -> DataFrame:
@@ -194,12 +244,7 @@ def stats_history(requests: DataFrame, window_s: int = 10) -> DataFrame:
         (F.count(F.lit(1)) / float(window_s)).alias("rps"),
         (F.count_if("failed") / float(window_s)).alias("failures_per_s"))
     window_pct = nearest_rank(shifted, ["run_id", "tick_s"], "latency_ms", _HISTORY_POINTS)
-    counts = rows.where(F.col("latency_ms").isNotNull()).groupBy(
-        "run_id", "tick_s", F.col("latency_ms").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    median_in = counts.unionByName(grid.select(
-        "run_id", "tick_s", F.lit(None).cast("double").alias("v"), F.lit(None).cast("long").alias("c")))
-    medians = median_in.groupBy("run_id").applyInPandas(
-        _running_median, "run_id string, tick_s long, total_median double")
+    medians = running_median(rows, grid)
     out = (running.join(medians, ["run_id", "tick_s"], "left")
            .join(window, ["run_id", "tick_s"], "left")
            .join(window_pct, ["run_id", "tick_s"], "left"))
