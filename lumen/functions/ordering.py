@@ -45,3 +45,26 @@ def ordered_position(df: DataFrame, by: Sequence[str], order: Sequence[Column |
         .withColumn(name, F.col(_OFFSET) + F.row_number().over(within))
         .drop(_BLOCK, _OFFSET)
     )
+
+
+def latest_marker(df: DataFrame, by: Sequence[str], order: str, is_marker: Column,
+                  block: Column, name: str = "marker_at") -> DataFrame:
+    """Add ``name`` = the ``order`` value of the latest marker row at or before each row.
+
+    Rows before any marker get null.  As in :func:`ordered_position`, work is
+    split by ``block`` (non-decreasing in ``order``): the latest marker inside a
+    row's block comes from a window over that block, and otherwise from a small
+    per-block table of the last marker of earlier blocks.
+    """
+    by = list(by)
+    marked = df.withColumn(_BLOCK, block).withColumn("_is_marker", is_marker)
+    mark_pos = F.when(F.col("_is_marker"), F.col(order))
+    upto = Window.partitionBy(*by, _BLOCK).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = marked.withColumn("_in_block", F.max(mark_pos).over(upto))
+    last_in_block = marked.groupBy(*by, _BLOCK).agg(F.max(mark_pos).alias("_last"))
+    before = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_block.select(*by, _BLOCK, F.max("_last").over(before).alias("_carry"))
+    return (inside.join(carry, by + [_BLOCK], "inner")
+            .withColumn(name, F.coalesce("_in_block", "_carry"))
+            .drop(_BLOCK, "_is_marker", "_in_block", "_carry"))

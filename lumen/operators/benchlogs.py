@@ -1,9 +1,9 @@
 """Host and network benchmark logs turned into metric tables.
 
 A log file is a sequence of sections, each opened by a banner line.  Lines
-are assigned to the latest banner before them (``last(..., ignorenulls)`` over
-the file in line order); only banner and metric lines take part, so the
-window runs over a small share of each file.
+are assigned to the latest banner before them and sections are numbered in
+file order, both with the block-wise helpers of ``functions.ordering`` so a
+large file is spread over many tasks; only banner and metric lines take part.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.functions.ordering import latest_marker, ordered_position
+
 # Host banners: "=== Benchmarking TYPE (USER@ADDR) ===" or "=== Benchmarking TYPE at ADDR ===".
 HOST_BANNER = r"^=== Benchmarking (\S+) (?:\([^@()]*@([^()]+)\)|at (\S+)) ===$"
 # Link banners: "=== [client] REGION-TYPE (ADDR) --> [server] REGION-TYPE (ADDR) ===".
@@ -28,17 +30,28 @@ BANDWIDTH = r"([0-9.]+) ([KMG])bits/sec\s*$"
 MBIT_FACTOR = {"K": 0.001, "M": 1.0, "G": 1000.0}
 
 
+LINE_BLOCK = 100_000  # lines per block when assigning lines to sections
+
+
 def _sections(lines: DataFrame, banner: str, keep: list[str]) -> DataFrame:
-    """Lines tagged with ``section`` (1-based banner count in the file); banner rows carry ``_b``."""
+    """Banner and kept lines tagged with ``section`` (1-based banner count in the file).
+
+    Only banner and metric lines take part.  Sections are numbered among banner
+    rows and each line is joined to the latest banner at or before it, both in
+    two levels over line blocks, so no file has to fit in one task.
+    """
     line = F.col("line")
     is_banner = line.rlike(banner)
-    relevant = lines.where(is_banner | F.lit(False) | F.col("_keep"))
-    order = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    tagged = relevant.withColumn("_is_b", is_banner).withColumn(
-        "section", F.sum(F.col("_is_b").cast("int")).over(order).cast("int"))
-    return tagged.where(F.col("section") > 0).select("file_name", "line_no", "line", "section",
-                                                     "_is_b", *keep)
+    relevant = lines.where(is_banner | F.col("_keep")).withColumn("_is_b", is_banner)
+    block = F.floor(F.col("line_no") / LINE_BLOCK)
+    tagged = latest_marker(relevant, ["file_name"], "line_no", F.col("_is_b"), block,
+                           name="_banner_line")
+    numbered = ordered_position(tagged.where("_is_b").select("file_name", "line_no"),
+                                ["file_name"], ["line_no"], block, name="section")
+    sections = numbered.select("file_name", F.col("line_no").alias("_banner_line"),
+                               F.col("section").cast("int"))
+    return tagged.join(sections, ["file_name", "_banner_line"], "inner").select(
+        "file_name", "line_no", "line", "section", "_is_b", *keep)
 
 
 def host_metrics(lines: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ COUNTERS = ("latency_sum", "latency_count")
 
 
 def distinct_scrapes(scrapes: DataFrame) -> DataFrame:
-    """One row per (instance, scraped_at); duplicates are exact copies."""
-    return scrapes.dropDuplicates(["instance", "scraped_at"])
+    """One row per (instance, scraped_at); duplicates are exact copies, so ``distinct`` keeps one."""
+    return scrapes.distinct()
 
 
 def _increase(value: str, prev: Column) -> Column:

@@ -1,7 +1,7 @@
 """Load-test statistics from per-request records.
 
 Request records may be delivered twice; :func:`distinct_requests` keeps one
-copy per ``request_id`` (a hash shuffle on a near-unique key, so it does not
+copy per ``request_id`` (a hash shuffle on near-unique rows, so it does not
 skew).  A failure is status 0 (no response) or status >= 400.
 
 Nearest-rank percentiles are exact and count distinct latencies per group
@@ -20,8 +20,14 @@ from lumen.functions.stats import LOADTEST_PERCENTILES, approx_percentiles, near
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; copies of a request are identical rows."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    Copies of a request are identical rows, so a whole-row ``distinct`` keeps one:
+    it plans as a hash aggregate on grouping keys, which lets later filters reach
+    the scan (a keyed ``dropDuplicates`` keeps other columns through ``first``,
+    which sorts and blocks pushdown).
+    """
+    return requests.distinct()
 
 
 def is_failure(status: Column | None = None) -> Column:

@@ -185,10 +185,13 @@ def confusion_matrix(samples: DataFrame, coefs: DataFrame,
 
 def clean_flower_samples(samples: DataFrame,
                          features=("sepal_length", "sepal_width", "petal_length", "petal_width")) -> DataFrame:
-    """Labelled rows with all measurements: one copy per sample_id, label trimmed and lower-cased."""
+    """Labelled rows with all measurements: one copy per sample_id, label trimmed and lower-cased.
+
+    Repeated samples are identical rows, so a whole-row ``distinct`` keeps one copy.
+    """
     label = F.lower(F.trim(F.col("species")))
     ok = F.col("species").isNotNull()
     for f in features:
         ok = ok & F.col(f).isNotNull()
-    return samples.dropDuplicates(["sample_id"]).where(ok).select(
+    return samples.distinct().where(ok).select(
         "sample_id", *features, label.alias("label"))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from lumen.operators import graph as ops
 from lumen.plans import graph as plans
-from lumen.sources.files import read_lines
+from lumen.sources.files import read_edge_csv, read_lines
 from tests.oracle import assert_same, duck
 
 # Small graph with a parallel edge, a self-loop, a sink (6) and a dying chain (4 -> 5).
@@ -93,3 +93,12 @@ def test_graph_summaries_match_sql(spark, sf_dir, name):
 def test_pagerank_jobs_match_sql(spark, sf_dir, name):
     sql = getattr(plans, name.upper() + "_SQL", plans.PAGERANK_SQL)
     assert_same(getattr(plans, name)(spark, sf_dir), duck(sf_dir), sql)
+
+
+def test_edge_csv_reader(spark, tmp_path):
+    p = tmp_path / "edges.tsv"
+    p.write_text("# Directed graph\n# FromNodeId\tToNodeId\n1\t2\n01\t3\t9\n\n3\t1\n")
+    got = sorted((r.src, r.dst) for r in read_edge_csv(spark, str(p)).collect())
+    assert got == [(1, 2), (1, 3), (3, 1)]
+    with_header = sorted((r.src, r.dst) for r in read_edge_csv(spark, str(p), header=True).collect())
+    assert with_header == [(1, 3), (3, 1)]  # the header option consumes the first edge

@@ -57,3 +57,16 @@ def test_host_ranking_positions(spark):
     ranks = {r.instance_type: r.cpu_position for r in
              benchlogs.benchmark_ranking(benchlogs.host_metrics(df)).collect()}
     assert ranks == {"t3": 3, "m5": 2, "c5": 1}
+
+
+def test_sections_across_blocks(spark, monkeypatch):
+    # tiny blocks force banners and their metric lines into different blocks
+    monkeypatch.setattr(benchlogs, "LINE_BLOCK", 3)
+    text = []
+    for i in range(5):
+        text += [f"=== Benchmarking t{i % 2} at 203.0.113.{i} ===", "noise", "noise",
+                 f"    events per second:   {100 + i}", "noise"]
+    df = spark.createDataFrame([("h.log", i + 1, t) for i, t in enumerate(text)],
+                               "file_name string, line_no long, line string")
+    got = sorted((r.section, r.address, r.value) for r in benchlogs.host_metrics(df).collect())
+    assert got == [(i + 1, f"203.0.113.{i}", 100.0 + i) for i in range(5)]
