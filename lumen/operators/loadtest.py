@@ -135,7 +135,8 @@ def slow_requests_by_worker(requests: DataFrame, threshold_ms: float = 400.0) ->
 _HISTORY_POINTS = {"p50": "0.50", "p95": "0.95", "p99": "0.99"}
 
 
-MEDIAN_BUCKETS = 32  # value buckets per run for the running median
+MEDIAN_MAX_BUCKETS = 64  # value buckets of the largest runs for the running median
+MEDIAN_ROWS_PER_BUCKET = 500_000  # a run gets one bucket per this many latencies
 
 
 def _bucket_medians(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -171,26 +172,32 @@ def _bucket_medians(pdf: pd.DataFrame) -> pd.DataFrame:
                          "total_median": out})
 
 
-def running_median(rows: DataFrame, grid: DataFrame, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+def running_median(rows: DataFrame, grid: DataFrame, max_buckets: int = MEDIAN_MAX_BUCKETS,
+                   rows_per_bucket: int = MEDIAN_ROWS_PER_BUCKET) -> DataFrame:
     """Nearest-rank median of all latencies completed up to each grid tick, per run.
 
-    Exact, without holding a run in one task: latencies are split into
-    ``buckets`` value ranges per run (bounds from a quantile sketch).  Running
-    counts per (run, bucket) locate, for every tick, the bucket holding the
-    median and the rank needed inside it; each (run, bucket) then answers its
-    own rank queries over its pre-aggregated (tick, latency) counts.
+    Exact, without holding a large run in one task: a run's latencies are split
+    into ``ceil(n / rows_per_bucket)`` value ranges (at most ``max_buckets``,
+    bounds from a quantile sketch).  Running counts per (run, bucket) locate, for
+    every tick, the bucket holding the median and the rank needed inside it; each
+    (run, bucket) then answers its own rank queries over its pre-aggregated
+    (tick, latency) counts.
     """
     lat = rows.where(F.col("latency_ms").isNotNull())
-    bounds = lat.groupBy("run_id").agg(F.percentile_approx(
-        "latency_ms", [i / buckets for i in range(1, buckets)], 1000).alias("_bounds"))
+    qs = [i / max_buckets for i in range(1, max_buckets)]
+    per_run = lat.groupBy("run_id").agg(
+        F.percentile_approx("latency_ms", qs, 1000).alias("_bounds"),
+        F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(
+            F.count(F.lit(1)) / F.lit(rows_per_bucket)))).cast("int").alias("_nb"))
     cnt = lat.groupBy("run_id", "tick_s", F.col("latency_ms").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
-    cnt = cnt.join(bounds, "run_id").select(
+    fine = F.size(F.filter("_bounds", lambda x: x < F.col("v")))
+    cnt = cnt.join(per_run, "run_id").select(
         "run_id", "tick_s", "v", "c",
-        F.size(F.filter("_bounds", lambda x: x < F.col("v"))).alias("b"))
+        F.floor(fine * F.col("_nb") / F.lit(max_buckets)).cast("int").alias("b"))
+    grid_b = grid.join(per_run.select("run_id", "_nb"), "run_id").select(
+        "run_id", "tick_s", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("b"))
     coarse = cnt.groupBy("run_id", "b", "tick_s").agg(F.sum("c").alias("n"))
-    grid_b = grid.select("run_id", "tick_s",
-                         F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("b"))
     upto = Window.partitionBy("run_id", "b").orderBy("tick_s").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     cum = grid_b.join(coarse, ["run_id", "b", "tick_s"], "full").select(
@@ -213,7 +220,8 @@ def running_median(rows: DataFrame, grid: DataFrame, buckets: int = MEDIAN_BUCKE
         _bucket_medians, "run_id string, tick_s long, total_median double")
 
 
-def stats_history(requests: DataFrame, window_s: int = 10) -> DataFrame:
+def stats_history(requests: DataFrame, window_s: int = 10,
+                  median_rows_per_bucket: int = MEDIAN_ROWS_PER_BUCKET) -> DataFrame:
     """Per run and whole UTC second: cumulative totals beside trailing-window rates.
 
     A request belongs to the first tick whose end (tick + 1 s) is at or after
@@ -250,7 +258,7 @@ def stats_history(requests: DataFrame, window_s: int = 10) -> DataFrame:
         (F.count(F.lit(1)) / float(window_s)).alias("rps"),
         (F.count_if("failed") / float(window_s)).alias("failures_per_s"))
     window_pct = nearest_rank(shifted, ["run_id", "tick_s"], "latency_ms", _HISTORY_POINTS)
-    medians = running_median(rows, grid)
+    medians = running_median(rows, grid, rows_per_bucket=median_rows_per_bucket)
     out = (running.join(medians, ["run_id", "tick_s"], "left")
            .join(window, ["run_id", "tick_s"], "left")
            .join(window_pct, ["run_id", "tick_s"], "left"))

@@ -55,7 +55,8 @@ def _history_brute(pdf):
     return out
 
 
-def test_stats_history_matches_brute_force(spark):
+@pytest.mark.parametrize("per_bucket", [500_000, 7])
+def test_stats_history_matches_brute_force(spark, per_bucket):
     base = dt.datetime(2024, 10, 1, 12, 0, 0)
     rows = []
     rng = np.random.default_rng(7)
@@ -67,7 +68,7 @@ def test_stats_history_matches_brute_force(spark):
     # exact whole-second completion, an edge of the tick rule
     rows.append((999, "run-a", base + dt.timedelta(seconds=5), 1000.0, 200))
     df = spark.createDataFrame(rows, "request_id long, run_id string, started_at timestamp, latency_ms double, status int")
-    got = ops.stats_history(df).orderBy("run_id", "tick").collect()
+    got = ops.stats_history(df, median_rows_per_bucket=per_bucket).orderBy("run_id", "tick").collect()
     pdf = pd.DataFrame(rows, columns=["request_id", "run_id", "started_at", "latency_ms", "status"])
     pdf["started_at"] = pdf.started_at.dt.tz_localize("UTC").dt.tz_convert(None)
     want = sorted(_history_brute(pdf))
