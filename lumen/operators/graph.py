@@ -140,29 +140,28 @@ class _SaltedEdges:
 
     def __init__(self, edges: DataFrame, partitions: int):
         spark = edges.sparkSession
-        weighted = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-        total = weighted.count()
+        # One row per source; reused for weights, the hot-source check and the seed.
+        self.degrees = out_degrees(edges).persist(StorageLevel.MEMORY_AND_DISK)
+        total = self.degrees.agg(F.sum("out_degree")).first()[0] or 0
         self.total = total
         # A source with more edges than one partition's share gets ceil(deg/share) salts.
         share = max(1, math.ceil(total / partitions))
-        hot = (weighted.select("src", "out_degree").distinct()
-               .where(F.col("out_degree") > share)
-               .select("src", F.least(F.lit(partitions),
-                                      F.ceil(F.col("out_degree") / F.lit(share))).cast("int")
-                       .alias("n_salt")))
+        hot = self.degrees.where(F.col("out_degree") > share).select(
+            "src", F.least(F.lit(partitions), F.ceil(F.col("out_degree") / F.lit(share)))
+            .cast("int").alias("n_salt"))
         hot_rows = hot.collect()  # at most `partitions` rows: sum(deg) <= total
         self.hot = spark.createDataFrame(hot_rows, hot.schema) if hot_rows else None
+        weighted = edges.join(self.degrees, "src").select(
+            "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
         salt = F.lit(0)
-        base = weighted
         if self.hot is not None:
-            base = weighted.join(F.broadcast(self.hot), "src", "left")
+            weighted = weighted.join(F.broadcast(self.hot), "src", "left")
             salt = F.when(F.col("n_salt").isNull(), F.lit(0)).otherwise(
                 F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int")
-        self.edges = (base.select("src", salt.alias("salt"), "dst", "w")
+        self.edges = (weighted.select("src", salt.alias("salt"), "dst", "w")
                       .repartition(partitions, "src", "salt")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.edges.count()
-        weighted.unpersist()
 
     def round(self, ranks: DataFrame, damping: float) -> DataFrame:
         r = ranks.select(F.col("id").alias("src"), "rank")
@@ -178,6 +177,7 @@ class _SaltedEdges:
 
     def release(self) -> None:
         self.edges.unpersist()
+        self.degrees.unpersist()
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
@@ -204,8 +204,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     if seed == "all":
         ranks = all_ids.select("id", F.lit(1.0).alias("rank"))
     else:
-        ranks = flat.select(F.col("src").alias("id")).distinct().select(
-            "id", F.lit(1.0).alias("rank"))
+        ranks = salted.degrees.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
     base = F.lit(1.0 - damping)
     for i in range(1, iterations + 1):
         totals = salted.round(ranks, damping)
