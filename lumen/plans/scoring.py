@@ -44,6 +44,12 @@ def score_requests(spark: SparkSession, base_dir: str, version: str = DEFAULT_MO
     return scored.select("event_id", "status_code", "content_type", "body", "error_code")
 
 
+def scoring_responses(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL) -> DataFrame:
+    """Per event the response as an HTTP handler returns it: status, headers and JSON body."""
+    scored, _ = scored_events(spark, base_dir, version)
+    return scored.select("event_id", ops.response_envelope(scored).alias("response"))
+
+
 def validate_scoring_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event's first validation error (null when valid) and its feature-row count.
 

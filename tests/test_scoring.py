@@ -106,3 +106,12 @@ def test_trained_model_accuracy(spark, sf_dir):
     train, held = training.holdout_split(rows)
     assert training.accuracy(train, coefs, "t1") >= 0.90
     assert training.accuracy(held, coefs, "t1") >= 0.88
+
+
+def test_response_envelope(spark, sf_dir):
+    env = {r.event_id: r.response for r in plans.scoring_responses(spark, sf_dir).collect()}
+    flat = {r.event_id: r for r in plans.score_requests(spark, sf_dir).collect()}
+    assert env.keys() == flat.keys()
+    for k, r in flat.items():
+        e = env[k]
+        assert (e.statusCode, e.headers, e.body) == (r.status_code, {"Content-Type": "application/json"}, r.body)
