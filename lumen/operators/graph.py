@@ -180,18 +180,10 @@ class _SaltedEdges:
         self.degrees.unpersist()
 
 
-def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
-             seed: str = "sources", keep_unreached: bool = False,
-             partitions: int | None = None, checkpoint_every: int = 3,
-             src: str = "src", dst: str = "dst") -> DataFrame:
-    """Unnormalised PageRank as defined in the module docstring.
-
-    ``seed='sources'`` starts every source at 1; ``seed='all'`` every vertex
-    (the result is the same from round 1 on).  ``keep_unreached`` gives every
-    vertex ``1 - damping`` when it receives nothing.  ``partitions`` fixes the
-    edge partitioning; results do not depend on it.  Returns ``id, rank``,
-    materialised in the session's checkpoint folder.
-    """
+def _pagerank_rounds(edges: DataFrame, iterations: int, damping: float, seed: str,
+                     keep_unreached: bool, partitions: int | None, checkpoint_every: int,
+                     src: str, dst: str):
+    """Yield ``(round, ranks)`` after every round; checkpointed rounds are materialised."""
     if seed not in ("sources", "all"):
         raise ValueError("seed must be 'sources' or 'all'")
     checkpoint_dir(edges.sparkSession)
@@ -206,16 +198,57 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     else:
         ranks = salted.degrees.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
     base = F.lit(1.0 - damping)
-    for i in range(1, iterations + 1):
-        totals = salted.round(ranks, damping)
-        if keep_unreached:
-            ranks = all_ids.join(totals, "id", "left").select(
-                "id", (base + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"))
-        else:
-            ranks = totals.select("id", (base + F.lit(damping) * F.col("total")).alias("rank"))
-        if i % checkpoint_every == 0 or i == iterations:
-            ranks = ranks.checkpoint(eager=True)
-    salted.release()
-    if all_ids is not None:
-        all_ids.unpersist()
+    try:
+        for i in range(1, iterations + 1):
+            totals = salted.round(ranks, damping)
+            if keep_unreached:
+                ranks = all_ids.join(totals, "id", "left").select(
+                    "id", (base + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"))
+            else:
+                ranks = totals.select("id", (base + F.lit(damping) * F.col("total")).alias("rank"))
+            if i % checkpoint_every == 0 or i == iterations:
+                ranks = ranks.checkpoint(eager=True)
+            yield i, ranks
+    finally:
+        salted.release()
+        if all_ids is not None:
+            all_ids.unpersist()
+
+
+def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
+             seed: str = "sources", keep_unreached: bool = False,
+             partitions: int | None = None, checkpoint_every: int = 3,
+             src: str = "src", dst: str = "dst") -> DataFrame:
+    """Unnormalised PageRank as defined in the module docstring.
+
+    ``seed='sources'`` starts every source at 1; ``seed='all'`` every vertex
+    (the result is the same from round 1 on).  ``keep_unreached`` gives every
+    vertex ``1 - damping`` when it receives nothing.  ``partitions`` fixes the
+    edge partitioning; results do not depend on it.  Returns ``id, rank``,
+    materialised in the session's checkpoint folder.
+    """
+    ranks = None
+    for _, ranks in _pagerank_rounds(edges, iterations, damping, seed, keep_unreached,
+                                     partitions, checkpoint_every, src, dst):
+        pass
     return ranks
+
+
+def pagerank_rounds(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
+                    partitions: int | None = None, src: str = "src",
+                    dst: str = "dst") -> DataFrame:
+    """Per round: how many pages still hold a rank, their total rank and the largest rank.
+
+    Shows the cascade of pages that stop receiving rank.  Every round is
+    checkpointed, and the summary is a union of aggregates over those files.
+    """
+    parts = []
+    for i, ranks in _pagerank_rounds(edges, iterations, damping, "sources", False, partitions,
+                                     1, src, dst):
+        parts.append(ranks.agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_sum"),
+                               F.max("rank").alias("max_rank")).select(
+            F.lit(i).alias("round"), "pages", "rank_sum", "max_rank"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

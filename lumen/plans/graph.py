@@ -172,6 +172,11 @@ def rank_lookup(spark: SparkSession, base_dir: str,
         "id", "rank", F.round("rank", 2).alias("rank_2dp"))
 
 
+def pagerank_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages still ranked, total and largest rank after each of the ten rounds."""
+    return ops.pagerank_rounds(link_edges(spark, base_dir))
+
+
 def pagerank_order_part_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.pagerank(order_part_edges(spark, base_dir))
 

@@ -102,3 +102,11 @@ def test_edge_csv_reader(spark, tmp_path):
     assert got == [(1, 2), (1, 3), (3, 1)]
     with_header = sorted((r.src, r.dst) for r in read_edge_csv(spark, str(p), header=True).collect())
     assert with_header == [(1, 3), (3, 1)]  # the header option consumes the first edge
+
+
+def test_pagerank_rounds_show_the_cascade(spark):
+    edges = spark.createDataFrame(SMALL, "src long, dst long")
+    rows = {r["round"]: r for r in ops.pagerank_rounds(edges, iterations=3).collect()}
+    assert [rows[i].pages for i in (1, 2, 3)] == [5, 4, 4]
+    assert rows[1].rank_sum == pytest.approx(1.283333 + 0.433333 + 1.85 + 1.0 + 0.433333, abs=1e-5)
+    assert rows[2].max_rank == pytest.approx(1.769722, abs=1e-6)
