@@ -35,7 +35,7 @@ def is_failure(status: Column | None = None) -> Column:
     return (s == 0) | (s >= 400)
 
 
-def completion(requests_cols: bool = True) -> Column:
+def completion() -> Column:
     """Completion time: ``started_at + latency_ms``, or ``started_at`` without a latency."""
     return F.coalesce(plus_millis(F.col("started_at"), F.col("latency_ms")), F.col("started_at"))
 

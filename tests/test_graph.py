@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lumen.operators import graph as ops
 from lumen.plans import graph as plans

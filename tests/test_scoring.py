@@ -1,7 +1,5 @@
 import json
-import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from lumen.operators import scoring as ops
