@@ -40,6 +40,11 @@ def completion() -> Column:
     return F.coalesce(plus_millis(F.col("started_at"), F.col("latency_ms")), F.col("started_at"))
 
 
+def answered_at() -> Column:
+    """``started_at + latency_ms``; null for a request that got no response."""
+    return plus_millis(F.col("started_at"), F.col("latency_ms"))
+
+
 def _seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
@@ -55,7 +60,7 @@ def endpoint_stats(requests: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("level"), F.lit("").alias("m"), F.lit("Aggregated").alias("e")))
     rows = requests.select(
         "run_id", F.inline(levels), "latency_ms", "response_bytes", "started_at",
-        completion().alias("done"), is_failure().alias("failed"))
+        answered_at().alias("done"), is_failure().alias("failed"))
     keys = ["run_id", "level", "m", "e"]
     main = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("failed").alias("failures"),
@@ -102,7 +107,7 @@ def run_summary(requests: DataFrame) -> DataFrame:
     ok = (F.col("status") >= 200) & (F.col("status") <= 399)
     agg = requests.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(ok).alias("successful"),
-        _seconds_between(F.min("started_at"), F.max(completion())).alias("elapsed_s"),
+        _seconds_between(F.min("started_at"), F.max(answered_at())).alias("elapsed_s"),
         (F.sum("response_bytes") / F.lit(1048576.0)).alias("data_mb"),
         (F.avg("latency_ms") / 1000.0).alias("response_s"),
         (F.sum("latency_ms") / 1000.0).alias("_busy_s"),
