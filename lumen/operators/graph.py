@@ -10,8 +10,9 @@ k rounds only if some walk of k edges ends at it.
 
 Physical plan per round (``explain`` shows it):
 
-* edges carry ``w = 1/outdeg(src)`` once, are hash-partitioned on
-  ``(src, salt)`` and cached, so rounds never reshuffle them;
+* edges carry ``w = 1/outdeg(src)`` once, are hash-partitioned and sorted on
+  the join key (``src``, or ``(src, salt)`` when some sources are salted) and
+  cached, so rounds neither reshuffle nor re-sort them;
 * sources whose out-degree exceeds one partition's share of the edges are
   split over several salt buckets; their rank row is replicated once per bucket
   through a broadcast of that hot-source table, which has at most
@@ -153,13 +154,18 @@ class _SaltedEdges:
         self.hot = spark.createDataFrame(hot_rows, hot.schema) if hot_rows else None
         weighted = edges.join(self.degrees, "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-        salt = F.lit(0)
         if self.hot is not None:
-            weighted = weighted.join(F.broadcast(self.hot), "src", "left")
-            salt = F.when(F.col("n_salt").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int")
-        self.edges = (weighted.select("src", salt.alias("salt"), "dst", "w")
-                      .repartition(partitions, "src", "salt")
+            weighted = weighted.join(F.broadcast(self.hot), "src", "left").select(
+                "src", F.when(F.col("n_salt").isNull(), F.lit(0)).otherwise(
+                    F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int").alias("salt"),
+                "dst", "w")
+            self.keys = ["src", "salt"]
+        else:
+            self.keys = ["src"]
+        # Partitioned and sorted on exactly the join keys, so rounds neither
+        # reshuffle nor re-sort the cached edges.
+        self.edges = (weighted.repartition(partitions, *self.keys)
+                      .sortWithinPartitions(*self.keys)
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.edges.count()
 
@@ -169,9 +175,7 @@ class _SaltedEdges:
             r = r.join(F.broadcast(self.hot), "src", "left").select(
                 "src", "rank",
                 F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"))
-        else:
-            r = r.withColumn("salt", F.lit(0))
-        contrib = self.edges.join(r, ["src", "salt"]).select(
+        contrib = self.edges.join(r, self.keys).select(
             F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
         return contrib.groupBy("id").agg(F.sum("c").alias("total"))
 
