@@ -162,6 +162,7 @@ class _SaltedEdges:
             self.keys = ["src", "salt"]
         else:
             self.keys = ["src"]
+        self.partitions = partitions
         # Partitioned and sorted on exactly the join keys, so rounds neither
         # reshuffle nor re-sort the cached edges.
         self.edges = (weighted.repartition(partitions, *self.keys)
@@ -175,6 +176,8 @@ class _SaltedEdges:
             r = r.join(F.broadcast(self.hot), "src", "left").select(
                 "src", "rank",
                 F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"))
+        # Ranks are moved to the edges' partitioning, whatever the shuffle setting.
+        r = r.repartition(self.partitions, *self.keys)
         contrib = self.edges.join(r, self.keys).select(
             F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
         return contrib.groupBy("id").agg(F.sum("c").alias("total"))

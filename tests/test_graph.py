@@ -109,3 +109,57 @@ def test_pagerank_rounds_show_the_cascade(spark):
     assert [rows[i].pages for i in (1, 2, 3)] == [5, 4, 4]
     assert rows[1].rank_sum == pytest.approx(1.283333 + 0.433333 + 1.85 + 1.0 + 0.433333, abs=1e-5)
     assert rows[2].max_rank == pytest.approx(1.769722, abs=1e-6)
+
+
+def _kids(node):
+    name = node.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return [node.executedPlan()]
+    if name.endswith("QueryStage"):
+        return [node.plan()]
+    return [node.children().apply(i) for i in range(node.children().size())]
+
+
+def _reaches_cache_directly(node):
+    """True if a single-child path leads to a cache scan without an exchange or sort."""
+    while True:
+        name = node.nodeName()
+        if name.startswith("InMemoryTableScan"):
+            return True
+        if "Exchange" in name or name.startswith("Sort") or "Shuffle" in name:
+            return False
+        kids = _kids(node)
+        if len(kids) != 1:
+            return False
+        node = kids[0]
+
+
+def _join_sides(plan):
+    """For every join in a physical plan: does each side read a cache scan directly?"""
+    found, stack = [], [plan]
+    while stack:
+        node = stack.pop()
+        kids = _kids(node)
+        if "Join" in node.nodeName():
+            found.append([_reaches_cache_directly(k) for k in kids])
+        stack.extend(kids)
+    return found
+
+
+@pytest.mark.parametrize("hub", [False, True])
+def test_rounds_do_not_reshuffle_cached_edges(spark, hub):
+    from lumen.operators.graph import _SaltedEdges
+    rows = SMALL * 50 + ([(9, d) for d in range(400)] if hub else [])
+    edges = spark.createDataFrame(rows, "src long, dst long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = _SaltedEdges(edges, 4 if hub else 2)
+        assert (salted.hot is not None) == hub
+        ranks = salted.degrees.selectExpr("src AS id", "1.0D AS rank")
+        totals = salted.round(ranks, 0.85)
+        totals.collect()
+        joins = _join_sides(totals._jdf.queryExecution().executedPlan())
+        assert any(sides[0] for sides in joins), joins
+        salted.release()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
