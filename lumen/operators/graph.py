@@ -17,6 +17,9 @@ Physical plan per round (``explain`` shows it):
   split over several salt buckets; their rank row is replicated once per bucket
   through a broadcast of that hot-source table, which has at most
   ``partitions`` rows by construction;
+* with as many edge partitions as shuffle partitions, a round's summed
+  contributions come out partitioned on page id, which is exactly what the next
+  round's join needs, so the rank vector moves only after a checkpoint;
 * contributions ``(dst, r*w)`` are summed with map-side partial aggregation,
   so a page receiving a large share of all links costs one partial row per
   task before the shuffle;
@@ -176,8 +179,13 @@ class _SaltedEdges:
             r = r.join(F.broadcast(self.hot), "src", "left").select(
                 "src", "rank",
                 F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"))
-        # Ranks are moved to the edges' partitioning, whatever the shuffle setting.
-        r = r.repartition(self.partitions, *self.keys)
+        # When the edges are partitioned like Spark's own shuffles (same count, key src),
+        # the previous round's aggregate already left the ranks partitioned on id, and
+        # the join reuses that.  Otherwise the ranks are moved to the edges' partitioning
+        # explicitly, so that the cached edges are never the side that moves.
+        shuffle_parts = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if self.hot is not None or self.partitions != shuffle_parts:
+            r = r.repartition(self.partitions, *self.keys)
         contrib = self.edges.join(r, self.keys).select(
             F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
         return contrib.groupBy("id").agg(F.sum("c").alias("total"))

@@ -134,6 +134,24 @@ def _reaches_cache_directly(node):
         node = kids[0]
 
 
+def _rank_side_chain(plan):
+    """Node names down the single-child path of the first join's second input."""
+    stack = [plan]
+    while stack:
+        node = stack.pop()
+        kids = _kids(node)
+        if "Join" in node.nodeName():
+            names, cur = [], kids[1]
+            while True:
+                names.append(cur.nodeName())
+                nxt = _kids(cur)
+                if len(nxt) != 1:
+                    return names
+                cur = nxt[0]
+        stack.extend(kids)
+    return []
+
+
 def _join_sides(plan):
     """For every join in a physical plan: does each side read a cache scan directly?"""
     found, stack = [], [plan]
@@ -149,17 +167,25 @@ def _join_sides(plan):
 @pytest.mark.parametrize("hub", [False, True])
 def test_rounds_do_not_reshuffle_cached_edges(spark, hub):
     from lumen.operators.graph import _SaltedEdges
-    rows = SMALL * 50 + ([(9, d) for d in range(400)] if hub else [])
+    rows = SMALL * 50 + [(d % 40 + 10, d) for d in range(800)] + (
+        [(9, d) for d in range(800)] if hub else [])
     edges = spark.createDataFrame(rows, "src long, dst long")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        salted = _SaltedEdges(edges, 4 if hub else 2)
+        salted = _SaltedEdges(edges, 4 if hub else 8)
         assert (salted.hot is not None) == hub
         ranks = salted.degrees.selectExpr("src AS id", "1.0D AS rank")
         totals = salted.round(ranks, 0.85)
         totals.collect()
         joins = _join_sides(totals._jdf.queryExecution().executedPlan())
         assert any(sides[0] for sides in joins), joins
+        if not hub and salted.partitions == int(spark.conf.get("spark.sql.shuffle.partitions")):
+            # a second round reuses the first round's aggregate partitioning for the ranks
+            again = salted.round(totals.withColumnRenamed("total", "rank"), 0.85)
+            again.collect()
+            right = _rank_side_chain(again._jdf.queryExecution().executedPlan())
+            first_move = next(i for i, n in enumerate(right) if "Exchange" in n)
+            assert "HashAggregate" in right[:first_move], right
         salted.release()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
