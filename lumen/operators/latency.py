@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumen.functions import latency as lat
-from lumen.functions.ordering import ordered_position
+from lumen.functions.ordering import latest_marker, ordered_position
 from lumen.functions.stats import approx_percentiles, linear_percentiles
 
 LINE_BLOCK = 1_000_000  # lines per numbering block
@@ -176,3 +176,28 @@ def render_request_log(requests: DataFrame) -> DataFrame:
     return numbered.select(
         "run_id", "_pos", F.posexplode(texts).alias("_k", "line")).select(
         "run_id", ((F.col("_pos") - 1) * 3 + F.col("_k") + 1).alias("line_no"), "line")
+
+
+def cold_start_cutoff(samples: DataFrame, slow_ms: float = 400.0, warm_streak: int = 20) -> DataFrame:
+    """Estimate where each run's cold start ends, in file order.
+
+    The warm phase starts with the first streak of ``warm_streak`` consecutive
+    samples at or below ``slow_ms``; the cold start ends at the sample just
+    before that streak.  Returns ``run_id, cold_end_seq, cold_end_ts,
+    cold_end_time`` (time of day, usable as a phase cutoff) and ``n_cold``;
+    a run whose first samples are already warm has ``cold_end_seq`` 0 and null
+    times; a run that never settles has no row.  Streak lengths come from the
+    latest slow sample at or before each sample, found block by block.
+    """
+    slow = F.col("latency_ms") > F.lit(float(slow_ms))
+    marked = latest_marker(samples, ["run_id"], "seq", slow,
+                           F.floor(F.col("seq") / LINE_BLOCK), name="_last_slow")
+    streak = F.col("seq") - F.coalesce(F.col("_last_slow"), F.lit(0))
+    settled = marked.where(streak >= warm_streak).groupBy("run_id").agg(
+        (F.min("seq") - warm_streak).alias("cold_end_seq"))
+    ends = settled.join(samples.select("run_id", F.col("seq").alias("cold_end_seq"), "ts"),
+                        ["run_id", "cold_end_seq"], "left")
+    return ends.select(
+        "run_id", F.col("cold_end_seq").cast("bigint"), F.col("ts").alias("cold_end_ts"),
+        F.date_format("ts", "HH:mm:ss.SSS").alias("cold_end_time"),
+        F.col("cold_end_seq").cast("bigint").alias("n_cold"))

@@ -154,6 +154,12 @@ def latency_report_from_log(spark: SparkSession, base_dir: str,
         "first_ts", "last_ts")
 
 
+def cold_start_cutoff(spark: SparkSession, base_dir: str, slow_ms: float = 400.0,
+                      warm_streak: int = 20) -> DataFrame:
+    """Per run, where the cold start ends: the sample before the first lasting warm streak."""
+    return ops.cold_start_cutoff(latency_samples(spark, base_dir), slow_ms, warm_streak)
+
+
 def request_latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = distinct_requests(read_table(spark, base_dir, "http_requests"))
     return ops.request_chunks(reqs).select(

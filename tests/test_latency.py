@@ -87,3 +87,30 @@ def test_rendered_log_parses_back(spark, sf_dir):
     n = con.sql("SELECT count(DISTINCT request_id) FROM http_requests WHERE latency_ms IS NOT NULL").fetchall()[0][0]
     assert samples.count() == n
     assert lines.count() == 3 * n
+
+
+def test_cold_start_cutoff_brute_force(spark, sf_dir):
+    got = {r.run_id: r for r in plans.cold_start_cutoff(spark, sf_dir, warm_streak=20).collect()}
+    samples = plans.latency_samples(spark, sf_dir).toPandas()
+    for run, g in samples.groupby("run_id"):
+        lat = g.sort_values("seq")["latency_ms"].to_numpy()
+        streak, end = 0, None
+        for i, v in enumerate(lat, start=1):
+            streak = streak + 1 if v <= 400 else 0
+            if streak == 20:
+                end = i - 20
+                break
+        if end is None:
+            assert run not in got
+        else:
+            assert got[run].cold_end_seq == end and got[run].n_cold == end
+
+
+def test_cold_start_cutoff_small(spark, monkeypatch):
+    monkeypatch.setattr(lat_ops, "LINE_BLOCK", 4)  # streaks cross numbering blocks
+    vals = [900, 800, 300, 950, 280, 270, 260, 290, 300, 285, 5000, 280]
+    df = spark.createDataFrame([("r", i + 1, dt.datetime(2024, 1, 3, 10, 0, i), float(v))
+                                for i, v in enumerate(vals)],
+                               "run_id string, seq long, ts timestamp_ntz, latency_ms double")
+    row = ops.cold_start_cutoff(df, warm_streak=5).first()
+    assert (row.cold_end_seq, row.cold_end_time) == (4, "10:00:03.000")
