@@ -107,7 +107,7 @@ def test_cold_start_cutoff_brute_force(spark, sf_dir):
 
 
 def test_cold_start_cutoff_small(spark, monkeypatch):
-    monkeypatch.setattr(lat_ops, "LINE_BLOCK", 4)  # streaks cross numbering blocks
+    monkeypatch.setattr(ops, "LINE_BLOCK", 4)  # streaks cross numbering blocks
     vals = [900, 800, 300, 950, 280, 270, 260, 290, 300, 285, 5000, 280]
     df = spark.createDataFrame([("r", i + 1, dt.datetime(2024, 1, 3, 10, 0, i), float(v))
                                 for i, v in enumerate(vals)],
