@@ -140,7 +140,7 @@ def pagerank_round(ranks: DataFrame, weighted: DataFrame, damping: float = 0.85)
 
 
 class _SaltedEdges:
-    """Edges partitioned on (src, salt) with hot sources spread over several salts."""
+    """Cached edges partitioned on the join key; hot sources spread over several salts."""
 
     def __init__(self, edges: DataFrame, partitions: int):
         spark = edges.sparkSession
