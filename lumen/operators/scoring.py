@@ -171,6 +171,8 @@ def confusion_matrix(samples: DataFrame, coefs: DataFrame,
     """
     versions = [r[0] for r in coefs.select("model_version").distinct().limit(
         MAX_MODEL_ROWS + 1).collect()]
+    if len(versions) > MAX_MODEL_ROWS:
+        raise ValueError("too many model versions to inline; score them in batches of versions")
     models = [load_linear_model(coefs, v) for v in sorted(versions)]
     x = F.array(*[F.col(f) for f in features])
     preds = []
