@@ -18,6 +18,7 @@ DEFAULT_CUTOFF = "16:08:52.262"
 
 
 def is_latency_line(line: Column) -> Column:
+    """True for a line holding a bracketed stamp and a 'Response time: N.N ms' entry."""
     return line.rlike(LATENCY_LINE)
 
 
@@ -29,6 +30,7 @@ def stamp_of(line: Column) -> Column:
 
 
 def latency_of(line: Column) -> Column:
+    """The latency in ms of a latency line, as a double."""
     return F.regexp_extract(line, LATENCY_LINE, 3).try_cast("double")
 
 

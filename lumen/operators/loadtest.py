@@ -31,6 +31,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def is_failure(status: Column | None = None) -> Column:
+    """A failed request: status 0 (no response) or status 400 and above."""
     s = F.col("status") if status is None else status
     return (s == 0) | (s >= 400)
 

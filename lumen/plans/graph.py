@@ -93,6 +93,7 @@ FROM link_edges GROUP BY src_id
 # ---------------------------------------------------------------- table forms
 
 def link_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The link table as ``src, dst`` edges."""
     return read_table(spark, base_dir, "link_edges").select(
         F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
 
@@ -122,14 +123,17 @@ def edge_file_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page appearing as a link source or destination, once."""
     return ops.vertices(link_edges(spark, base_dir))
 
 
 def out_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outgoing links per source page, parallel links and self-loops included."""
     return ops.out_degrees(link_edges(spark, base_dir))
 
 
 def adjacency_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each source page's sorted outgoing neighbours, repeats kept, with the list length."""
     return ops.adjacency(link_edges(spark, base_dir))
 
 
@@ -139,6 +143,7 @@ def pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pagerank_keep_unreached(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-round PageRank in which every page keeps a rank (0.15 when it receives nothing)."""
     return ops.pagerank(link_edges(spark, base_dir), keep_unreached=True)
 
 
@@ -158,6 +163,7 @@ def pagerank_partitioned(spark: SparkSession, base_dir: str, partitions: int = 1
 
 
 def pagerank_top_pages(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` highest-ranked pages after ten rounds, ties by smaller id, with position."""
     ranks = ops.pagerank(link_edges(spark, base_dir))
     top = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(k)
     pos = Window.orderBy(F.col("rank").desc(), F.col("id").asc())
@@ -178,10 +184,12 @@ def pagerank_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pagerank_order_part_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-round PageRank over the order-to-part graph of the line items."""
     return ops.pagerank(order_part_edges(spark, base_dir))
 
 
 def pagerank_customer_part_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-round PageRank over the customer-to-part graph joined from orders and line items."""
     return ops.pagerank(customer_part_edges(spark, base_dir))
 
 

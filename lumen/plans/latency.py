@@ -102,6 +102,7 @@ FROM p GROUP BY run_id, endpoint, chunk
 
 
 def latency_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbered latency samples parsed from the client log table."""
     lines = read_table(spark, base_dir, "request_log").select("run_id", "line_no", "line")
     return ops.parse_latency_log(lines)
 
@@ -114,23 +115,28 @@ def latency_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, p50/p95/max over consecutive chunks of 50 samples, labelled by first time of day."""
     return ops.latency_profile(latency_samples(spark, base_dir))
 
 
 def phase_labels(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Every sample labelled cold or warm by its time of day against ``cutoff``."""
     return ops.label_phases(latency_samples(spark, base_dir), cutoff)
 
 
 def phase_summary(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Per run and phase: count, p5/p50/p95 (linear interpolation) and mean latency."""
     return ops.phase_summary(latency_samples(spark, base_dir), cutoff)
 
 
 def phase_summary_approx(spark: SparkSession, base_dir: str,
                          cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Phase summary over all runs together, with sketch percentiles."""
     return ops.phase_summary_approx(latency_samples(spark, base_dir), cutoff)
 
 
 def phase_histogram(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Thirty equal-width latency bins per run and phase over that group's own range."""
     return ops.phase_histogram(latency_samples(spark, base_dir), cutoff)
 
 
@@ -161,6 +167,7 @@ def cold_start_cutoff(spark: SparkSession, base_dir: str, slow_ms: float = 400.0
 
 
 def request_latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and endpoint, p50/p95/max over chunks of 50 answered requests in start order."""
     reqs = distinct_requests(read_table(spark, base_dir, "http_requests"))
     return ops.request_chunks(reqs).select(
         "run_id", "endpoint", "chunk", "first_start", "n", "p50_ms", "p95_ms", "max_ms")

@@ -170,26 +170,32 @@ FROM links GROUP BY client_region
 # ---------------------------------------------------------------- jobs
 
 def scrapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter scrapes, one copy per (instance, scrape time)."""
     return counters.distinct_scrapes(read_table(spark, base_dir, "counter_scrapes"))
 
 
 def counter_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reset-aware per-second rates of both counters over a trailing two-minute range."""
     return counters.counter_rate(scrapes(spark, base_dir))
 
 
 def counter_mean_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean latency per instance over a trailing two-minute range, from the two rates."""
     return counters.counter_mean_latency(scrapes(spark, base_dir))
 
 
 def service_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Services ranked by mean latency from their whole-series counter increases."""
     return counters.service_bottlenecks(scrapes(spark, base_dir))
 
 
 def slowest_instances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 instances with the highest whole-series mean latency."""
     return counters.slowest_instances(scrapes(spark, base_dir))
 
 
 def scaling_speedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Throughput range and speed-up over one worker, per deployment and worker count."""
     return counters.scaling_speedup(read_table(spark, base_dir, "scaling_trials"))
 
 
@@ -198,24 +204,29 @@ def _bench_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def host_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU and memory results per benchmarked host section, one row per metric."""
     return benchlogs.host_metrics(_bench_lines(spark, base_dir))
 
 
 def link_rtt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ping round-trip statistics and packet loss per measured link."""
     return benchlogs.link_stats(_bench_lines(spark, base_dir)).select(
         "file_name", "section", "client_region", "client_type", "server_region", "server_type",
         "target", "sent", "received", "loss_pct", "rtt_min", "rtt_avg", "rtt_max", "rtt_mdev")
 
 
 def link_bandwidth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bandwidth per link in Mbit/s beside its mean round-trip time."""
     return benchlogs.link_stats(_bench_lines(spark, base_dir)).select(
         "file_name", "section", "client_region", "server_region", "target", "mbps",
         F.col("rtt_avg").alias("rtt_avg_ms"))
 
 
 def benchmark_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instance types compared on mean CPU and memory results, with dense-rank positions."""
     return benchlogs.benchmark_ranking(host_benchmarks(spark, base_dir))
 
 
 def region_bandwidth_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean bandwidth from each client region to each server region, with failures and RTT."""
     return benchlogs.region_matrix(benchlogs.link_stats(_bench_lines(spark, base_dir)))

@@ -29,10 +29,12 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL) -> ops.LinearModel:
+    """The stored linear model of ``version``, read once."""
     return ops.load_linear_model(read_table(spark, base_dir, "model_coefs"), version)
 
 
 def scored_events(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL):
+    """Validated and scored events (with route and arrival time) and the model used."""
     m = model(spark, base_dir, version)
     return ops.score_requests(events(spark, base_dir), m,
                               keep=("event_id", "route", "received_at")), m
@@ -67,16 +69,19 @@ def validate_scoring_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_classes(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL) -> DataFrame:
+    """One predicted class per feature row of every valid request."""
     scored, m = scored_events(spark, base_dir, version)
     return ops.predictions(scored, m)
 
 
 def scoring_daily_mix(spark: SparkSession, base_dir: str, version: str = DEFAULT_MODEL) -> DataFrame:
+    """Per UTC day and route: requests, failures by code and predicted class counts."""
     scored, m = scored_events(spark, base_dir, version)
     return ops.daily_mix(scored, m)
 
 
 def flower_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled flower measurements cleaned for training and evaluation."""
     return ops.clean_flower_samples(read_table(spark, base_dir, "flower_samples"))
 
 
@@ -102,6 +107,7 @@ def train_flower_classifier(spark: SparkSession, base_dir: str, version: str = "
 
 
 def model_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of (label, predicted) for every stored model version."""
     return ops.confusion_matrix(flower_training_rows(spark, base_dir),
                                 read_table(spark, base_dir, "model_coefs"))
 

@@ -50,6 +50,7 @@ LIMIT 50
 
 
 def corpus_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whitespace token counts over every corpus line."""
     return ops.word_count(read_table(spark, base_dir, "corpus_lines").select("value"))
 
 
