@@ -196,23 +196,34 @@ def pagerank_customer_part_edges(spark: SparkSession, base_dir: str) -> DataFram
 # ---------------------------------------------------------------- file forms
 
 def _file_edges(spark: SparkSession, paths: str | list[str], typed: bool,
-                name: str) -> DataFrame:
+                name: str, malformed: str = "quarantine") -> DataFrame:
+    """Edges of raw edge-list files; malformed lines are quarantined, dropped or fatal."""
+    if malformed not in ("quarantine", "drop", "fail"):
+        raise ValueError("malformed must be 'quarantine', 'drop' or 'fail'")
     lines = read_lines(spark, paths).withColumnRenamed("value", "line")
     parse = ops.parse_typed_edge_lines if typed else ops.parse_edge_lines
     edges, quarantine = parse(lines)
-    quarantine.write.mode("errorifexists").parquet(output_dir(spark, f"{name}_quarantine"))
+    if malformed == "quarantine":
+        quarantine.write.mode("errorifexists").parquet(output_dir(spark, f"{name}_quarantine"))
+    elif malformed == "fail":
+        bad = quarantine.orderBy("file_name", "line_no").limit(1).collect()
+        if bad:
+            raise ValueError(f"malformed edge line {bad[0]['file_name']}:{bad[0]['line_no']} "
+                             f"({bad[0]['reason']})")
     return edges.select("src", "dst")
 
 
 def pagerank_from_edge_files(spark: SparkSession, paths: str | list[str],
                              seed: str = "sources", partitions: int | None = None,
-                             name: str = "pagerank_edge_files") -> DataFrame:
+                             name: str = "pagerank_edge_files",
+                             malformed: str = "quarantine") -> DataFrame:
     """String-id PageRank of raw edge-list files, written as ``id<TAB>rank`` lines.
 
-    Comment lines are skipped and malformed lines quarantined.  Returns the
-    written ranks read back as ``id STRING, rank DOUBLE``.
+    Comment lines are skipped; malformed lines (empty, no tab) are quarantined
+    (default), dropped, or raise (``malformed='fail'``).  Returns the written
+    ranks read back as ``id STRING, rank DOUBLE``.
     """
-    ranks = ops.pagerank(_file_edges(spark, paths, False, name), seed=seed,
+    ranks = ops.pagerank(_file_edges(spark, paths, False, name, malformed), seed=seed,
                          partitions=partitions)
     path = output_dir(spark, name)
     write_lines(tab_rank_lines(ranks), "value", path)
@@ -220,9 +231,10 @@ def pagerank_from_edge_files(spark: SparkSession, paths: str | list[str],
 
 
 def pagerank_from_typed_edge_files(spark: SparkSession, paths: str | list[str],
-                                   name: str = "pagerank_typed_edge_files") -> DataFrame:
+                                   name: str = "pagerank_typed_edge_files",
+                                   malformed: str = "quarantine") -> DataFrame:
     """64-bit id PageRank of raw edge-list files, written as CSV with header ``id,rank``."""
-    ranks = ops.pagerank(_file_edges(spark, paths, True, name))
+    ranks = ops.pagerank(_file_edges(spark, paths, True, name, malformed))
     path = output_dir(spark, name)
     write_csv(ranks, path)
     return read_csv(spark, path, "id BIGINT, rank DOUBLE")

@@ -189,3 +189,12 @@ def test_rounds_do_not_reshuffle_cached_edges(spark, hub):
         salted.release()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_malformed_edge_lines_policy(spark, tmp_path):
+    p = tmp_path / "g.tsv"
+    p.write_text("# FromNodeId\tToNodeId\n1\t2\n2\t1\n\n2 3\n")
+    ranks = {r.id: r.rank for r in plans.pagerank_from_edge_files(spark, str(p), malformed="drop").collect()}
+    assert set(ranks) == {"1", "2"}
+    with pytest.raises(ValueError, match="g.tsv:4"):
+        plans.pagerank_from_edge_files(spark, str(p), malformed="fail")
