@@ -12,6 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lumen.operators import scoring as ops
 from lumen.operators import training
@@ -91,17 +92,21 @@ def train_flower_classifier(spark: SparkSession, base_dir: str, version: str = "
     The coefficient table and a one-row accuracy report are written under the
     session's output folder; the returned DataFrame is the written table.
     """
-    rows = flower_training_rows(spark, base_dir)
-    train, held_out = training.holdout_split(rows)
-    coefs = training.fit_linear_classifier(train, version)
-    path = output_dir(spark, "flower_model")
-    coefs.write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path)
-    report = spark.createDataFrame(
-        [(version, training.accuracy(train, stored, version),
-          training.accuracy(held_out, stored, version))],
-        "model_version string, train_accuracy double, held_out_accuracy double")
-    report.write.mode("errorifexists").parquet(path + "-accuracy")
+    # Cleaned once and kept for the fit and both accuracy passes.
+    rows = flower_training_rows(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, held_out = training.holdout_split(rows)
+        coefs = training.fit_linear_classifier(train, version)
+        path = output_dir(spark, "flower_model")
+        coefs.write.mode("errorifexists").parquet(path)
+        stored = spark.read.parquet(path)
+        report = spark.createDataFrame(
+            [(version, training.accuracy(train, stored, version),
+              training.accuracy(held_out, stored, version))],
+            "model_version string, train_accuracy double, held_out_accuracy double")
+        report.write.mode("errorifexists").parquet(path + "-accuracy")
+    finally:
+        rows.unpersist()
     log.info("model %s: %s", version, report.first().asDict())
     return stored.select("model_version", "class_id", "class_name", "weights", "bias")
 
