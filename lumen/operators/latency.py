@@ -145,12 +145,17 @@ def phase_histogram(samples: DataFrame, cutoff: str = lat.DEFAULT_CUTOFF,
                                  "latency_ms", bins)
 
 
+def _minute(ts: F.Column) -> F.Column:
+    """Numbering block of a timestamp: its epoch minute, so a block holds one minute of traffic."""
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
+
+
 def request_chunks(requests: DataFrame, size: int = 50) -> DataFrame:
     """Chunks of ``size`` answered requests per run and endpoint, in start order."""
     answered = requests.where(F.col("latency_ms").isNotNull())
     numbered = ordered_position(
         answered, ["run_id", "endpoint"], ["started_at", "request_id"],
-        block=F.date_trunc("hour", "started_at"), name="_pos")
+        block=_minute(F.col("started_at")), name="_pos")
     return chunk_profile(numbered, ["run_id", "endpoint"], "_pos", size,
                          label=F.col("started_at"), label_name="first_start")
 
@@ -166,7 +171,7 @@ def render_request_log(requests: DataFrame) -> DataFrame:
         "run_id", "request_id", "status", "latency_ms",
         lat.plus_millis(F.col("started_at"), F.col("latency_ms")).alias("done"))
     numbered = ordered_position(answered, ["run_id"], ["done", "request_id"],
-                                block=F.date_trunc("hour", "done"), name="_pos")
+                                block=_minute(F.col("done")), name="_pos")
     stamp = F.concat(F.lit("["), lat.utc_text(F.col("done"), "yyyy-MM-dd HH:mm:ss,SSS"),
                      F.lit("] "))
     texts = F.array(
