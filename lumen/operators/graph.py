@@ -173,7 +173,8 @@ class _SaltedEdges:
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.edges.count()
 
-    def round(self, ranks: DataFrame, damping: float) -> DataFrame:
+    def round(self, ranks: DataFrame) -> DataFrame:
+        """Summed contributions ``id, total`` that every page receives from ``ranks``."""
         r = ranks.select(F.col("id").alias("src"), "rank")
         if self.hot is not None:
             r = r.join(F.broadcast(self.hot), "src", "left").select(
@@ -215,7 +216,7 @@ def _pagerank_rounds(edges: DataFrame, iterations: int, damping: float, seed: st
     base = F.lit(1.0 - damping)
     try:
         for i in range(1, iterations + 1):
-            totals = salted.round(ranks, damping)
+            totals = salted.round(ranks)
             if keep_unreached:
                 ranks = all_ids.join(totals, "id", "left").select(
                     "id", (base + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"))

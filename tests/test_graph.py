@@ -175,13 +175,13 @@ def test_rounds_do_not_reshuffle_cached_edges(spark, hub):
         salted = _SaltedEdges(edges, 4 if hub else 8)
         assert (salted.hot is not None) == hub
         ranks = salted.degrees.selectExpr("src AS id", "1.0D AS rank")
-        totals = salted.round(ranks, 0.85)
+        totals = salted.round(ranks)
         totals.collect()
         joins = _join_sides(totals._jdf.queryExecution().executedPlan())
         assert any(sides[0] for sides in joins), joins
         if not hub and salted.partitions == int(spark.conf.get("spark.sql.shuffle.partitions")):
             # a second round reuses the first round's aggregate partitioning for the ranks
-            again = salted.round(totals.withColumnRenamed("total", "rank"), 0.85)
+            again = salted.round(totals.withColumnRenamed("total", "rank"))
             again.collect()
             right = _rank_side_chain(again._jdf.queryExecution().executedPlan())
             first_move = next(i for i, n in enumerate(right) if "Exchange" in n)
