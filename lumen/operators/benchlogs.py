@@ -54,20 +54,34 @@ def _sections(lines: DataFrame, banner: str, keep: list[str]) -> DataFrame:
         "file_name", "line_no", "line", "section", "_is_b", *keep)
 
 
+def _host_banners(tagged: DataFrame) -> DataFrame:
+    return tagged.where("_is_b").select(
+        "file_name", "section",
+        F.regexp_extract("line", HOST_BANNER, 1).alias("instance_type"),
+        F.coalesce(F.nullif(F.regexp_extract("line", HOST_BANNER, 2), F.lit("")),
+                   F.nullif(F.regexp_extract("line", HOST_BANNER, 3), F.lit(""))).alias("address"))
+
+
+def _host_tagged(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    marked = lines.withColumn("_keep", line.rlike(CPU_EVENTS) | line.rlike(CPU_LATENCY_AVG)
+                              | line.rlike(MEMORY_RATE))
+    return _sections(marked, HOST_BANNER, [])
+
+
+def host_sections(lines: DataFrame) -> DataFrame:
+    """Every host section: ``file_name, section, instance_type, address``."""
+    return _host_banners(_host_tagged(lines))
+
+
 def host_metrics(lines: DataFrame) -> DataFrame:
     """CPU and memory results per host section, one row per metric.
 
     Columns: file_name, section, instance_type, address, test, metric, value, unit.
     """
     line = F.col("line")
-    marked = lines.withColumn("_keep", line.rlike(CPU_EVENTS) | line.rlike(CPU_LATENCY_AVG)
-                              | line.rlike(MEMORY_RATE))
-    tagged = _sections(marked, HOST_BANNER, [])
-    banners = tagged.where("_is_b").select(
-        "file_name", "section",
-        F.regexp_extract("line", HOST_BANNER, 1).alias("instance_type"),
-        F.coalesce(F.nullif(F.regexp_extract("line", HOST_BANNER, 2), F.lit("")),
-                   F.nullif(F.regexp_extract("line", HOST_BANNER, 3), F.lit(""))).alias("address"))
+    tagged = _host_tagged(lines)
+    banners = _host_banners(tagged)
     body = tagged.where(~F.col("_is_b"))
     metrics = F.when(line.rlike(CPU_EVENTS), F.struct(
         F.lit("cpu").alias("test"), F.lit("events_per_s").alias("metric"),
@@ -120,12 +134,20 @@ def link_stats(lines: DataFrame) -> DataFrame:
         "replies", "rtt_min", "rtt_avg", "rtt_max", "rtt_mdev", "mbps")
 
 
-def benchmark_ranking(metrics: DataFrame) -> DataFrame:
-    """Mean CPU and memory results per instance type, dense-ranked highest first."""
-    per_type = metrics.groupBy("instance_type").agg(
-        F.countDistinct("file_name", "section").alias("hosts"),
+def benchmark_ranking(metrics: DataFrame, sections: DataFrame | None = None) -> DataFrame:
+    """Mean CPU and memory results per instance type, dense-ranked highest first.
+
+    ``hosts`` counts the type's host sections from ``sections`` when given (so a
+    section without readable metrics still counts), else from the metric rows.
+    """
+    means = metrics.groupBy("instance_type").agg(
         F.avg(F.when(F.col("metric") == "events_per_s", F.col("value"))).alias("cpu_events_per_s"),
         F.avg(F.when(F.col("metric") == "mib_per_s", F.col("value"))).alias("mem_mib_per_s"))
+    src = sections if sections is not None else metrics.select(
+        "instance_type", "file_name", "section").distinct()
+    hosts = src.groupBy("instance_type").agg(
+        F.countDistinct("file_name", "section").alias("hosts"))
+    per_type = hosts.join(means, "instance_type", "left")
     cpu = Window.orderBy(F.col("cpu_events_per_s").desc_nulls_last())
     mem = Window.orderBy(F.col("mem_mib_per_s").desc_nulls_last())
     return per_type.select("instance_type", "hosts", "cpu_events_per_s", "mem_mib_per_s",

@@ -144,12 +144,20 @@ LINK_BANDWIDTH_SQL = _LINKS + """
 SELECT file_name, section, client_region, server_region, target, mbps, rtt_avg AS rtt_avg_ms FROM links
 """
 
+_HOST_SECTIONS = f"""
+SELECT file_name, section, regexp_extract(line, '{_HOST_BANNER}', 1) AS instance_type FROM (
+  SELECT *, sum(CASE WHEN regexp_matches(line, '{_HOST_BANNER}') THEN 1 ELSE 0 END)
+              OVER (PARTITION BY file_name ORDER BY line_no)::INTEGER AS section
+  FROM bench_log_lines) WHERE regexp_matches(line, '{_HOST_BANNER}')
+"""
+
 BENCHMARK_RANKING_SQL = f"""
 WITH m AS ({HOST_BENCHMARKS_SQL}),
-g AS (SELECT instance_type, count(DISTINCT (file_name, section))::BIGINT AS hosts,
+h AS (SELECT instance_type, count(*)::BIGINT AS hosts FROM ({_HOST_SECTIONS}) GROUP BY instance_type),
+g AS (SELECT h.instance_type, h.hosts,
              avg(value) FILTER (WHERE metric = 'events_per_s') AS cpu_events_per_s,
              avg(value) FILTER (WHERE metric = 'mib_per_s') AS mem_mib_per_s
-      FROM m GROUP BY instance_type)
+      FROM h LEFT JOIN m USING (instance_type) GROUP BY h.instance_type, h.hosts)
 SELECT *, dense_rank() OVER (ORDER BY cpu_events_per_s DESC NULLS LAST)::INTEGER AS cpu_position,
           dense_rank() OVER (ORDER BY mem_mib_per_s DESC NULLS LAST)::INTEGER AS mem_position
 FROM g
@@ -224,7 +232,8 @@ def link_bandwidth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def benchmark_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Instance types compared on mean CPU and memory results, with dense-rank positions."""
-    return benchlogs.benchmark_ranking(host_benchmarks(spark, base_dir))
+    lines = _bench_lines(spark, base_dir)
+    return benchlogs.benchmark_ranking(benchlogs.host_metrics(lines), benchlogs.host_sections(lines))
 
 
 def region_bandwidth_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
