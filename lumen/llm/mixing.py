@@ -193,7 +193,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
         F.explode(F.sequence(F.floor(F.col("start") / block_words),
                              F.floor((end - 1) / block_words))).alias("block"))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
-    passages = parts.join(slots, ["source_no", "block"]).select(
+    passages = parts.join(slots.hint("merge"), ["source_no", "block"]).select(
         "shard", "slot", "doc_id", (begin - F.col("start")).alias("first_word"),
         (F.least(F.col("end"), (F.col("block") + 1) * block_words) - begin).alias("n_words"))
     return documents, passages

@@ -113,7 +113,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, top: int = TOP,
                         yield pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[at][chosen],
                                             "score": scores[chosen].astype(np.int64)})
 
-    found = visits.join(candidates, "slice").mapInPandas(
+    found = visits.hint("merge").join(candidates, "slice").mapInPandas(
         search, "query_id long, vec_id long, score long")
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_query)).where(
