@@ -170,7 +170,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels")
     learnt = labels.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT)
-    sample = sorted(quality_sample(docs, learnt).collect())
+    sample = sorted(quality_sample(docs, learnt).collect(),
+                    key=lambda r: (r["doc_id"], r["text"] or ""))
     field = train_line_field([r["text"] for r in sample], [r["quality"] == 1 for r in sample])
     return score_quality(docs, field).select(
         "doc_id", (fold_of(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",

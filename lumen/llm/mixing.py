@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.common import stored
+from lumen.llm.common import let, stored
 from lumen.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -199,6 +199,27 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     return documents, passages
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix as documents, with the columns of ``docs``.
+
+    A document appears once with all words that the mix takes and, if it takes some of them
+    again, once more with those.  White space behind a word stays with it.
+    """
+    _, passages = mix_sources(docs)
+    taken = passages.groupBy(F.col("doc_id").alias("_id"), "first_word", "n_words").count()
+    turns = taken.select("_id", F.struct("first_word", "n_words").alias("s"), F.explode(
+        F.sequence(F.lit(1), F.col("count").cast("int"))).alias("_turn"))
+    stretches = turns.groupBy("_id", "_turn").agg(F.array_sort(F.collect_list("s")).alias("_s"))
+    chunks = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    text = let(chunks, lambda words: F.array_join(F.flatten(F.transform(
+        "_s", lambda s: F.slice(words, (s["first_word"] + 1).cast("int"),
+                                s["n_words"].cast("int")))), ""))
+    mixed = docs.join(stretches, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*docs.columns)
+
+
 def mixture(docs: DataFrame) -> DataFrame:
     """Per document: ``size, source_size, target`` of its source, and ``taken``: its words in
     the mix, repeats counted.  Rows that share an id all show the words taken from any of them."""

@@ -214,9 +214,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     across = _may_link(left.join(other, "key").where("class < o_class").select(
         F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b"), "n", F.col("o_n").alias("m"),
         F.col("place").alias("i"), F.col("o_place").alias("j")))
-    more = stored(verify_pairs(texts, across.join(stars, ["a", "b"], "left_anti").join(
-        stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")),
-        "late-links")
+    late = stored(across, "late-pairs")
+    more = stored(verify_pairs(texts, late), "late-links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
     return sizes.join(classes, sizes["doc_id"] == classes["node"], "left").select(
