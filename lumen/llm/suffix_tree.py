@@ -129,10 +129,10 @@ def train_suffix_tree(docs: DataFrame, min_share: float = MIN_SHARE,
         often = level.groupBy(F.shiftright("key", 8).alias("context")).agg(
             F.sum("n").alias("all")).where(F.col("all") >= max(2.0, min_share * total))
         rows = level.join(often, F.shiftright("key", 8) == F.col("context")).select(
-            "key", "n").toPandas()
-        if not len(rows) or len(tree.depths) < depth:
+            "key", "n").toArrow()
+        if not rows.num_rows or len(tree.depths) < depth:
             break
-        tree.grow(rows["key"].to_numpy(np.int64), rows["n"].to_numpy(float), divergence)
+        tree.grow(rows["key"].to_numpy(), rows["n"].to_numpy().astype(float), divergence)
     return tree
 
 
@@ -159,16 +159,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     sums = counts.agg(F.sum("c").alias("n"), F.count("*").alias("v")).head()
     tokens, distinct = (sums["n"] or 0) + ends, sums["v"] + (ends > 0)
     spark = docs.sparkSession
-    head = counts.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).toPandas()
+    head = counts.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).toArrow()
     shared = spark.sparkContext.broadcast(
-        (head["word"].tolist(), head["c"].to_numpy(float), train_suffix_tree(training)))
+        (head["word"].combine_chunks(), head["c"].to_numpy(), train_suffix_tree(training)))
     names = ["row", "doc_id", "n_tokens", "known", "base", "score", "word", "times"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
              pa.string(), pa.int64()]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, often, tree = shared.value
-        common, gains = pa.array(common, pa.string()), np.log10(often + 0.1)
+        gains = np.log10(often + 0.1)
         first = TaskContext.get().partitionId() << 36
         for part in _slices(batches):
             words, size = _words(part.column("text"))
