@@ -8,10 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A latency line: a bracketed stamp, then later "Response time: <digits>.<digits> ms".
-LATENCY_LINE = (r"\[(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2},\d{3})\]"
-                r".*Response time: (\d+\.\d+) ms")
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
+# A client log line with a latency: its bracketed stamp, and the milliseconds further on.
+LATENCY_LINE = r"\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3})\].*Response time: (\d+\.\d+) ms"
 
 # Time of day that ends the cold-start phase unless another is given.
 DEFAULT_CUTOFF = "16:08:52.262"
@@ -24,14 +22,13 @@ def is_latency_line(line: Column) -> Column:
 
 def stamp_of(line: Column) -> Column:
     """The bracketed stamp as a zone-less timestamp with milliseconds (null if invalid)."""
-    text = F.concat_ws(" ", F.regexp_extract(line, LATENCY_LINE, 1),
-                       F.regexp_extract(line, LATENCY_LINE, 2))
-    return F.try_to_timestamp(text, F.lit(STAMP_FORMAT)).cast("timestamp_ntz")
+    stamp = F.regexp_extract(line, LATENCY_LINE, 1)
+    return F.translate(stamp, ",", ".").try_cast("timestamp_ntz")
 
 
 def latency_of(line: Column) -> Column:
     """The latency in ms of a latency line, as a double."""
-    return F.regexp_extract(line, LATENCY_LINE, 3).try_cast("double")
+    return F.regexp_extract(line, LATENCY_LINE, 2).try_cast("double")
 
 
 def seconds_of_day(ts: Column) -> Column:

@@ -86,29 +86,34 @@ def with_validation(events: DataFrame, body: str = "body", n_features: int = 4)
     """Adds ``error_code`` (null when valid) and ``features`` (ARRAY<ARRAY<DOUBLE>>, valid only).
 
     The body is parsed once into a VARIANT column in its own projection, and the
-    checks read that column, so no expression re-parses the JSON.
+    checks read that column, so no expression re-parses the JSON.  The parser stops after the
+    first value, so the body is parsed as the first item of a list that ends with the body's
+    own digest: text behind the value breaks the list or adds an item.
     """
     text = F.col(body)
-    parsed = events.withColumn("_v", F.try_parse_json(text))
+    closed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    items = F.try_variant_get(F.col("_v"), "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.col("_v"), "$[1]", "string") == F.md5(text))
+    parsed = events.withColumn("_v", F.try_parse_json(closed)).withColumn(
+        "_v", F.when(whole, F.get(items, F.lit(0))))
     parts = parsed.withColumns({
         "_schema": F.schema_of_variant("_v"),
         "_vals": F.try_variant_get("_v", "$.values", "variant"),
         "_rows": F.try_variant_get("_v", "$.values", "array<array<variant>>"),
-        "_tail": F.regexp_replace(text, r"[ \t\n\r]+$", "").endswith("}"),
     })
     rows = F.col("_rows")
     is_object = F.col("_schema").startswith("OBJECT<")
     bad_row = F.exists(rows, lambda r: r.isNull() | (F.size(r) != n_features) | F.exists(
         r, lambda x: ~F.schema_of_variant(x).rlike(NUMERIC_TYPE)))
     error = (F.when(text.isNull(), F.lit("missing_body"))
-             .when(F.col("_v").isNull() | (is_object & ~F.col("_tail")), F.lit("invalid_json"))
+             .when(F.col("_v").isNull(), F.lit("invalid_json"))
              .when(~is_object | F.col("_vals").isNull() | F.is_variant_null("_vals"),
                    F.lit("missing_values"))
              .when(rows.isNull() | (F.size(rows) == 0) | bad_row, F.lit("invalid_features")))
     checked = parts.withColumn("error_code", error)
     features = F.transform(rows, lambda r: F.transform(r, lambda x: x.cast("double")))
     return checked.withColumn("features", F.when(F.col("error_code").isNull(), features)).drop(
-        "_v", "_schema", "_vals", "_rows", "_tail")
+        "_v", "_schema", "_vals", "_rows")
 
 
 def score_requests(events: DataFrame, model: LinearModel, body: str = "body",

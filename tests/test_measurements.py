@@ -29,34 +29,35 @@ def test_link_log_parsing(spark):
         "=== [client] Harbor-std.medium (198.51.100.1) --> [server] Summit-cpu.large (10.0.0.2) ===",
         "PING 192.0.2.9 (192.0.2.9) 56(84) bytes of data.",
         *[f"64 bytes from 192.0.2.9: icmp_seq={i} ttl=64 time={t} ms"
-          for i, t in enumerate([0.552, 0.150, 0.187, 0.150, 0.157], 1)],
-        "5 packets transmitted, 5 received, 0% packet loss, time 4101ms",
-        "[  1] 0.0000-10.0164 sec  2.83 GBytes  2.52 Gbits/sec",
+          for i, t in enumerate([3.0, 5.0, 4.0, 9.0, 4.0], 1)],
+        "5 packets transmitted, 5 received, 0% packet loss, time 4020ms",
+        "[  1] 0.0000-10.0200 sec  8.75 GBytes  7.50 Gbits/sec",
         "=== [client] Delta-gen.large (198.51.100.3) --> [server] Harbor-mem.xlarge (10.0.0.4) ===",
         "PING 10.0.0.4 (10.0.0.4) 56(84) bytes of data.",
         "5 packets transmitted, 0 received, 100% packet loss, time 4123ms",
         "=== [client] Delta-gen.large (198.51.100.3) --> [server] Valley-mem.xlarge (10.0.0.5) ===",
-        "[  1] 0.0000-10.3 sec  15.0 MBytes  12.1 Mbits/sec",
+        "[  1] 0.0000-10.5 sec  75.0 MBytes  60.0 Mbits/sec",
     ]
     df = spark.createDataFrame([("f.log", i + 1, t) for i, t in enumerate(text)],
                                "file_name string, line_no long, line string")
     rows = {r.section: r for r in benchlogs.link_stats(df).collect()}
-    assert rows[1].target == "192.0.2.9" and rows[1].rtt_avg == pytest.approx(0.2392)
-    assert rows[1].rtt_mdev == pytest.approx(0.156996, abs=1e-6) and rows[1].mbps == pytest.approx(2520)
+    assert rows[1].target == "192.0.2.9" and rows[1].rtt_avg == pytest.approx(5.0)
+    assert rows[1].rtt_mdev == pytest.approx(4.4 ** 0.5) and rows[1].mbps == pytest.approx(7500)
     assert rows[2].loss_pct == 100.0 and rows[2].rtt_avg is None and rows[2].mbps is None
-    assert rows[3].mbps == pytest.approx(12.1)
+    assert rows[3].mbps == pytest.approx(60.0)
 
 
 def test_host_ranking_positions(spark):
+    # made-up readings
     text = []
-    for i, (t, v) in enumerate([("t3", 571.28), ("m5", 642.29), ("c5", 747.78)]):
+    for i, (t, v) in enumerate([("oak", 90.5), ("elm", 1210.0), ("fir", 4300.25)]):
         text += [f"=== Benchmarking {t} at 203.0.113.{i} ===", f"    events per second:   {v}",
                  "10240.00 MiB transferred (5000.00 MiB/sec)"]
     df = spark.createDataFrame([("h.log", i + 1, t) for i, t in enumerate(text)],
                                "file_name string, line_no long, line string")
     ranks = {r.instance_type: r.cpu_position for r in
              benchlogs.benchmark_ranking(benchlogs.host_metrics(df)).collect()}
-    assert ranks == {"t3": 3, "m5": 2, "c5": 1}
+    assert ranks == {"oak": 3, "elm": 2, "fir": 1}
 
 
 def test_sections_across_blocks(spark, monkeypatch):

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lumen.operators import scoring as ops
@@ -113,3 +114,12 @@ def test_response_envelope(spark, sf_dir):
     for k, r in flat.items():
         e = env[k]
         assert (e.statusCode, e.headers, e.body) == (r.status_code, {"Content-Type": "application/json"}, r.body)
+
+
+@pytest.mark.parametrize("body", [
+    '{"values": [[1,2,3,4]]}}', '{"values": [[1,2,3,4]]} {"values": [[1,2,3,4]]}',
+    '[1,2] xyz', '12 34', '1,2', '', '{"values": [[1,2,3,4]]'])
+def test_text_behind_the_json_value_is_invalid(spark, body):
+    # made-up broken bodies
+    df = spark.createDataFrame([(1, body)], "event_id long, body string")
+    assert ops.with_validation(df).head()["error_code"] == "invalid_json"
