@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "lumen",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in extra.items():
         builder = builder.config(key.replace("__", "."), value)

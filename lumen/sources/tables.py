@@ -10,6 +10,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(base_dir: str, name: str) -> str:
+    """A path pattern matching only table ``name``.
+
+    A stream source takes a folder or a pattern, not the path of a single file; the
+    pattern serves tables stored as one file and as a folder of part files.
+    """
+    return f"{table_path(base_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
