@@ -68,3 +68,21 @@ def latest_marker(df: DataFrame, by: Sequence[str], order: str, is_marker: Colum
     return (inside.join(carry, by + [_BLOCK], "inner")
             .withColumn(name, F.coalesce("_in_block", "_carry"))
             .drop(_BLOCK, "_is_marker", "_in_block", "_carry"))
+
+
+def running_count(df: DataFrame, by: Sequence[str], order: str, is_marker: Column,
+                  block: Column, name: str) -> DataFrame:
+    """Add ``name`` = how many marker rows lie at or before each row.
+
+    Markers are counted within blocks, and the counts of earlier blocks are added.
+    """
+    by = list(by)
+    marked = df.withColumn(_BLOCK, block).withColumn("_is_marker", is_marker.cast("int"))
+    before = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = marked.groupBy(*by, _BLOCK).agg(F.sum("_is_marker").alias("_n")).select(
+        *by, _BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    upto = Window.partitionBy(*by, _BLOCK).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (marked.withColumn("_inside", F.sum("_is_marker").over(upto))
+            .join(offsets, by + [_BLOCK]).withColumn(name, F.col(_OFFSET) + F.col("_inside"))
+            .drop(_BLOCK, _OFFSET, "_is_marker", "_inside"))

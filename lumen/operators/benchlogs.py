@@ -1,17 +1,16 @@
 """Host and network benchmark logs turned into metric tables.
 
-A log file is a sequence of sections, each opened by a banner line.  Lines
-are assigned to the latest banner before them and sections are numbered in
-file order, both with the block-wise helpers of ``functions.ordering`` so a
+A log file is a sequence of sections, each opened by a banner line.  A line's
+section is the number of banners up to it, counted block by block so that a
 large file is spread over many tasks; only banner and metric lines take part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumen.functions.ordering import latest_marker, ordered_position
+from lumen.functions.ordering import running_count
 
 # Host banners: "=== Benchmarking TYPE (USER@ADDR) ===" or "=== Benchmarking TYPE at ADDR ===".
 HOST_BANNER = r"^=== Benchmarking (\S+) (?:\([^@()]*@([^()]+)\)|at (\S+)) ===$"
@@ -36,30 +35,22 @@ LINE_BLOCK = 100_000  # lines per block when assigning lines to sections
 def _sections(lines: DataFrame, banner: str, keep: list[str]) -> DataFrame:
     """Banner and kept lines tagged with ``section`` (1-based banner count in the file).
 
-    Only banner and metric lines take part.  Sections are numbered among banner
-    rows and each line is joined to the latest banner at or before it, both in
-    two levels over line blocks, so no file has to fit in one task.
+    Only banner and metric lines take part; lines before the first banner are left out.
     """
     line = F.col("line")
     is_banner = line.rlike(banner)
     relevant = lines.where(is_banner | F.col("_keep")).withColumn("_is_b", is_banner)
     block = F.floor(F.col("line_no") / LINE_BLOCK)
-    tagged = latest_marker(relevant, ["file_name"], "line_no", F.col("_is_b"), block,
-                           name="_banner_line")
-    numbered = ordered_position(tagged.where("_is_b").select("file_name", "line_no"),
-                                ["file_name"], ["line_no"], block, name="section")
-    sections = numbered.select("file_name", F.col("line_no").alias("_banner_line"),
-                               F.col("section").cast("int"))
-    return tagged.join(sections, ["file_name", "_banner_line"], "inner").select(
-        "file_name", "line_no", "line", "section", "_is_b", *keep)
-
-
-def _host_banners(tagged: DataFrame) -> DataFrame:
-    return tagged.where("_is_b").select(
-        "file_name", "section",
-        F.regexp_extract("line", HOST_BANNER, 1).alias("instance_type"),
-        F.coalesce(F.nullif(F.regexp_extract("line", HOST_BANNER, 2), F.lit("")),
-                   F.nullif(F.regexp_extract("line", HOST_BANNER, 3), F.lit(""))).alias("address"))
+    counted = running_count(relevant, ["file_name"], "line_no", F.col("_is_b"), block, "section")
+    return counted.where("section > 0").select(
+        "file_name", "line_no", "line", F.col("section").cast("int"), "_is_b", *keep)
+
+
+def _host_of_banner() -> list[Column]:
+    """Instance type and address named by a host banner in ``line``."""
+    address = [F.nullif(F.regexp_extract("line", HOST_BANNER, i), F.lit("")) for i in (2, 3)]
+    return [F.regexp_extract("line", HOST_BANNER, 1).alias("instance_type"),
+            F.coalesce(*address).alias("address")]
 
 
 def _host_tagged(lines: DataFrame) -> DataFrame:
@@ -71,36 +62,40 @@ def _host_tagged(lines: DataFrame) -> DataFrame:
 
 def host_sections(lines: DataFrame) -> DataFrame:
     """Every host section: ``file_name, section, instance_type, address``."""
-    return _host_banners(_host_tagged(lines))
+    return _host_tagged(lines).where("_is_b").select("file_name", "section", *_host_of_banner())
 
 
 def host_metrics(lines: DataFrame) -> DataFrame:
     """CPU and memory results per host section, one row per metric.
 
     Columns: file_name, section, instance_type, address, test, metric, value, unit.
+    A section reports each metric once; its first occurrence counts.  The memory test
+    prints an average latency of its own, so only one between the CPU result and the
+    memory result is the CPU's.
     """
     line = F.col("line")
-    tagged = _host_tagged(lines)
-    banners = _host_banners(tagged)
-    body = tagged.where(~F.col("_is_b"))
-    metrics = F.when(line.rlike(CPU_EVENTS), F.struct(
-        F.lit("cpu").alias("test"), F.lit("events_per_s").alias("metric"),
-        F.regexp_extract(line, CPU_EVENTS, 1).try_cast("double").alias("value"),
-        F.lit("events/s").alias("unit"))).when(line.rlike(CPU_LATENCY_AVG), F.struct(
-        F.lit("cpu").alias("test"), F.lit("latency_avg_ms").alias("metric"),
-        F.regexp_extract(line, CPU_LATENCY_AVG, 1).try_cast("double").alias("value"),
-        F.lit("ms").alias("unit"))).otherwise(F.struct(
-        F.lit("memory").alias("test"), F.lit("mib_per_s").alias("metric"),
-        F.regexp_extract(line, MEMORY_RATE, 1).try_cast("double").alias("value"),
-        F.lit("MiB/s").alias("unit")))
-    values = body.select("file_name", "section", "line_no", metrics.alias("m")).select(
-        "file_name", "section", "line_no", "m.*")
-    # A section reports each metric once; keep its first occurrence.
-    first = values.groupBy("file_name", "section", "test", "metric").agg(
-        F.min_by(F.struct("value", "unit"), F.col("line_no")).alias("v"))
-    return first.join(banners, ["file_name", "section"]).select(
-        "file_name", "section", "instance_type", "address", "test", "metric",
-        F.col("v.value").alias("value"), F.col("v.unit").alias("unit"))
+
+    def first(pattern: str):
+        found = F.struct("line_no", F.regexp_extract(line, pattern, 1).try_cast("double").alias("value"))
+        return F.min(F.when(~F.col("_is_b") & line.rlike(pattern), found))
+
+    banner = F.min(F.when(F.col("_is_b"), line))
+    sections = _host_tagged(lines).groupBy("file_name", "section").agg(
+        banner.alias("line"), first(CPU_EVENTS).alias("events"),
+        first(CPU_LATENCY_AVG).alias("latency"), first(MEMORY_RATE).alias("memory"))
+    of_cpu = (F.col("latency.line_no") > F.col("events.line_no")) & (
+        F.col("memory").isNull() | (F.col("latency.line_no") < F.col("memory.line_no")))
+
+    def metric(found, test: str, name: str, unit: str):
+        return F.when(found.isNotNull(), F.struct(
+            F.lit(test).alias("test"), F.lit(name).alias("metric"),
+            found["value"].alias("value"), F.lit(unit).alias("unit")))
+
+    metrics = F.array_compact(F.array(
+        metric(F.col("events"), "cpu", "events_per_s", "events/s"),
+        metric(F.when(of_cpu, F.col("latency")), "cpu", "latency_avg_ms", "ms"),
+        metric(F.col("memory"), "memory", "mib_per_s", "MiB/s")))
+    return sections.select("file_name", "section", *_host_of_banner(), F.inline(metrics))
 
 
 def link_stats(lines: DataFrame) -> DataFrame:

@@ -27,13 +27,16 @@ def parse_latency_log(lines: DataFrame, run: str = "run_id", line_no: str = "lin
 
     ``seq`` is the 1-based position among the run's samples in line order.
     """
-    text = F.col(line)
-    samples = lines.where(lat.is_latency_line(text)).select(
-        F.col(run).alias("run_id"), F.col(line_no).alias("_line_no"),
-        lat.stamp_of(text).alias("ts"), lat.latency_of(text).alias("latency_ms"))
-    samples = samples.where(F.col("ts").isNotNull())
-    numbered = ordered_position(samples, ["run_id"], ["_line_no"],
-                                block=F.floor(F.col("_line_no") / LINE_BLOCK), name="seq")
+    return number_samples(parse_latency_lines(lines, run, line_no, line))
+
+
+def number_samples(samples: DataFrame) -> DataFrame:
+    """Parsed lines with ``seq``, their position in the run, in place of ``line_no``.
+
+    Numbering reads its input twice, so give it stored rows where parsing is costly.
+    """
+    numbered = ordered_position(samples, ["run_id"], ["line_no"],
+                                block=F.floor(F.col("line_no") / LINE_BLOCK), name="seq")
     return numbered.select("run_id", "seq", "ts", "latency_ms")
 
 
@@ -91,6 +94,29 @@ def phase_summary(samples: DataFrame, cutoff: str = lat.DEFAULT_CUTOFF,
                       F.col("_p")[1].alias("p50_ms"), F.col("_p")[2].alias("p95_ms"), "mean_ms")
 
 
+def phase_summary_by_datetime(samples: DataFrame, cutoffs: DataFrame | None = None,
+                              cold_s: int = 7) -> DataFrame:
+    """Cold and warm latencies per run, split at a full timestamp.
+
+    ``cutoffs`` gives ``run_id, cutoff``; a run without one is cut ``cold_s`` seconds after
+    its earliest sample.  Unlike a time of day, this also splits runs that cross midnight.
+    """
+    cut = samples.groupBy("run_id").agg(
+        (F.min("ts") + F.expr(f"INTERVAL {cold_s} SECONDS")).alias("cutoff"))
+    if cutoffs is not None:
+        given = cutoffs.select("run_id", F.col("cutoff").cast("timestamp_ntz").alias("_given"))
+        cut = cut.join(given, "run_id", "left").select(
+            "run_id", F.coalesce("_given", "cutoff").alias("cutoff"))
+    phase = F.when(F.col("ts") <= F.col("cutoff"), "cold").otherwise("warm")
+    out = samples.join(cut, "run_id").groupBy("run_id", phase.alias("phase"), "cutoff").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        linear_percentiles("latency_ms", [0.05, 0.5, 0.95]).alias("_p"),
+        F.avg("latency_ms").alias("mean_ms"))
+    return out.select("run_id", "phase", "cutoff", "n", "first_ts", "last_ts",
+                      F.col("_p")[0].alias("p5_ms"), F.col("_p")[1].alias("p50_ms"),
+                      F.col("_p")[2].alias("p95_ms"), "mean_ms")
+
+
 def phase_summary_approx(samples: DataFrame, cutoff: str = lat.DEFAULT_CUTOFF,
                          accuracy: int = 10000) -> DataFrame:
     """Phase summary over all rows with sketch percentiles (rank error about n/accuracy)."""

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 ERROR_CODES = ("missing_body", "invalid_json", "missing_values", "invalid_features")
-MAX_MODEL_ROWS = 10_000  # a coefficient table larger than this is not a small model
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,23 @@ class LinearModel:
         return len(self.weights[0])
 
 
+def load_linear_models(coefs: DataFrame) -> dict[str, LinearModel]:
+    """Every model version of a coefficient table, read once."""
+    versions: dict[str, list] = {}
+    for row in coefs.select("model_version", "class_id", "class_name", "weights", "bias").collect():
+        versions.setdefault(row["model_version"], []).append(row)
+    return {version: _linear_model(version, rows) for version, rows in sorted(versions.items())}
+
+
 def load_linear_model(coefs: DataFrame, version: str = "v1") -> LinearModel:
-    """Read one model version from a coefficient table, once, on the driver."""
-    rows = coefs.where(F.col("model_version") == version).select(
-        "class_id", "class_name", "weights", "bias").limit(MAX_MODEL_ROWS + 1).collect()
-    if not rows:
+    """One model version of a coefficient table."""
+    models = load_linear_models(coefs.where(F.col("model_version") == version))
+    if version not in models:
         raise ValueError(f"no coefficients for model version {version!r}")
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("coefficient table too large to inline")
+    return models[version]
+
+
+def _linear_model(version: str, rows: list) -> LinearModel:
     rows = sorted(rows, key=lambda r: r["class_id"])
     if len({len(r["weights"]) for r in rows}) != 1:
         raise ValueError("all classes need the same number of weights")
@@ -174,14 +182,9 @@ def confusion_matrix(samples: DataFrame, coefs: DataFrame,
     The coefficient table is small and fixed, so each version is inlined and
     every sample is scored by all versions in one pass (no join).
     """
-    versions = [r[0] for r in coefs.select("model_version").distinct().limit(
-        MAX_MODEL_ROWS + 1).collect()]
-    if len(versions) > MAX_MODEL_ROWS:
-        raise ValueError("too many model versions to inline; score them in batches of versions")
-    models = [load_linear_model(coefs, v) for v in sorted(versions)]
     x = F.array(*[F.col(f) for f in features])
     preds = []
-    for m in models:
+    for m in load_linear_models(coefs).values():
         names = F.create_map(*[v for c, n in zip(m.class_ids, m.class_names)
                                for v in (F.lit(c), F.lit(n))])
         preds.append(F.struct(F.lit(m.version).alias("model_version"),

@@ -101,6 +101,11 @@ FROM p GROUP BY run_id, endpoint, chunk
 """
 
 
+def latency_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed latency lines of the client log table, without numbers: one scan, no shuffle."""
+    return ops.parse_latency_lines(read_table(spark, base_dir, "request_log"))
+
+
 def latency_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numbered latency samples parsed from the client log table."""
     lines = read_table(spark, base_dir, "request_log").select("run_id", "line_no", "line")
@@ -126,26 +131,31 @@ def phase_labels(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOF
 
 def phase_summary(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Per run and phase: count, p5/p50/p95 (linear interpolation) and mean latency."""
-    return ops.phase_summary(latency_samples(spark, base_dir), cutoff)
+    return ops.phase_summary(latency_lines(spark, base_dir), cutoff)
+
+
+def phase_summary_by_datetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, latencies of its first seven seconds against the rest."""
+    return ops.phase_summary_by_datetime(latency_lines(spark, base_dir))
 
 
 def phase_summary_approx(spark: SparkSession, base_dir: str,
                          cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Phase summary over all runs together, with sketch percentiles."""
-    return ops.phase_summary_approx(latency_samples(spark, base_dir), cutoff)
+    return ops.phase_summary_approx(latency_lines(spark, base_dir), cutoff)
 
 
 def phase_histogram(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Thirty equal-width latency bins per run and phase over that group's own range."""
-    return ops.phase_histogram(latency_samples(spark, base_dir), cutoff)
+    return ops.phase_histogram(latency_lines(spark, base_dir), cutoff)
 
 
 def latency_report_from_log(spark: SparkSession, base_dir: str,
                             cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Per-run cold/warm report; the log is parsed once into a written samples table."""
     path = output_dir(spark, "latency_report_samples")
-    latency_samples(spark, base_dir).write.mode("errorifexists").parquet(path)
-    samples = ops.label_phases(spark.read.parquet(path), cutoff)
+    latency_lines(spark, base_dir).write.mode("errorifexists").parquet(path)
+    samples = ops.label_phases(ops.number_samples(spark.read.parquet(path)), cutoff)
     worst = ops.latency_profile(samples).groupBy("run_id").agg(
         F.max("p95_ms").alias("worst_chunk_p95"))
     cold, warm = F.col("phase") == "cold", F.col("phase") == "warm"

@@ -114,3 +114,22 @@ def test_cold_start_cutoff_small(spark, monkeypatch):
                                "run_id string, seq long, ts timestamp_ntz, latency_ms double")
     row = ops.cold_start_cutoff(df, warm_streak=5).first()
     assert (row.cold_end_seq, row.cold_end_time) == (4, "10:00:03.000")
+
+
+def test_datetime_cutoff_across_midnight(spark):
+    # made-up samples: r1 crosses midnight and is cut after seven seconds, r2 has a given cutoff
+    rows = [("r1", "2024-10-01 23:59:56", 900.0), ("r1", "2024-10-02 00:00:03", 700.0),
+            ("r1", "2024-10-02 00:00:04", 250.0), ("r2", "2024-10-01 10:00:00", 800.0),
+            ("r2", "2024-10-01 10:00:01", 260.0)]
+    samples = spark.createDataFrame(rows, "run_id string, ts string, latency_ms double").selectExpr(
+        "run_id", "cast(ts as timestamp_ntz) as ts", "latency_ms")
+    cutoffs = spark.sql("select 'r2' as run_id, timestamp_ntz'2024-10-01 10:00:00' as cutoff")
+    got = {(r.run_id, r.phase): (r.n, r.p50_ms)
+           for r in ops.phase_summary_by_datetime(samples, cutoffs).collect()}
+    assert got == {("r1", "cold"): (2, 800.0), ("r1", "warm"): (1, 250.0),
+                   ("r2", "cold"): (1, 800.0), ("r2", "warm"): (1, 260.0)}
+
+
+def test_phase_summary_scans_the_log_once(spark, sf_dir):
+    plan = plans.phase_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -71,3 +71,16 @@ def test_sections_across_blocks(spark, monkeypatch):
                                "file_name string, line_no long, line string")
     got = sorted((r.section, r.address, r.value) for r in benchlogs.host_metrics(df).collect())
     assert got == [(i + 1, f"203.0.113.{i}", 100.0 + i) for i in range(5)]
+
+
+def test_failed_cpu_test_has_no_latency(spark):
+    # made-up log: in the second section only the memory test ran, with a latency of its own
+    text = ["=== Benchmarking oak at 203.0.113.1 ===", "    events per second:   75.5",
+            "         avg:        1.25", "512.00 MiB transferred (256.00 MiB/sec)",
+            "         avg:        0.01", "=== Benchmarking elm at 203.0.113.2 ===",
+            "512.00 MiB transferred (128.00 MiB/sec)", "         avg:        0.02"]
+    df = spark.createDataFrame([("h.log", i + 1, t) for i, t in enumerate(text)],
+                               "file_name string, line_no long, line string")
+    got = sorted((r.section, r.metric, r.value) for r in benchlogs.host_metrics(df).collect())
+    assert got == [(1, "events_per_s", 75.5), (1, "latency_avg_ms", 1.25), (1, "mib_per_s", 256.0),
+                   (2, "mib_per_s", 128.0)]
