@@ -12,24 +12,24 @@ Word counts of the same training texts give a unigram score to compare with.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.llm.common import fold_of, stored
 from lumen.sources.tables import read_table
 
 DEPTH = 5
-MIN_SHARE = 1e-6  # of all bytes: least frequency of a context, so at most a million per depth
+MIN_COUNT = 2  # least occurrences of a context, whatever the corpus holds
 DIVERGENCE = 3.0  # nats, summed over the context's occurrences
 DISCOUNT = 0.5
 FOLDS = 10
 HEAD_WORDS = 65_536  # commonest words, whose counts every task holds
+HEAD_GRAMS = 1 << 20  # as many of the commonest grams at most, whose chances every task holds
 _SLICE_DOCS = 1500
 _END = 10
 
@@ -67,73 +67,75 @@ def _grams(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return grams, length
 
 
-@dataclass
-class SuffixTree:
-    """States by depth: sorted contexts with the weight of their shorter state, and sorted
-    context-and-byte keys with their own discounted share."""
-
-    depths: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def chances(self, grams: np.ndarray) -> np.ndarray:
-        """Probability of the last byte of each gram after the bytes before it."""
-        chance = np.full(len(grams), 1 / 256)
-        for depth, (contexts, rest, keys, share) in enumerate(self.depths):
-            key = grams & ((1 << (8 * (depth + 1))) - 1)
-            at = np.minimum(np.searchsorted(contexts, key >> 8), len(contexts) - 1)
-            state = contexts[at] == key >> 8
-            own = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            seen = np.where(keys[own] == key, share[own], 0)
-            chance = np.where(state, seen + rest[at] * chance, chance)
-        return chance
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, divergence: float) -> None:
-        """Add the next depth from its counts, keeping the contexts that diverge."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        contexts, which = np.unique(keys >> 8, return_inverse=True)
-        total = np.bincount(which, counts, len(contexts))
-        rest = DISCOUNT * np.bincount(which, minlength=len(contexts)) / total
-        share = (counts - DISCOUNT) / total[which]
-        shorter = self.chances(keys)
-        own = share + rest[which] * shorter
-        apart = np.bincount(which, counts * np.log(own / shorter), len(contexts))
-        kept = (apart >= divergence) | (len(self.depths) == 0)
-        if kept.any():
-            self.depths.append((contexts[kept], rest[kept], keys[kept[which]], share[kept[which]]))
-
-
-def context_counts(docs: DataFrame) -> DataFrame:
-    """``gram, n``: how often each byte follows the ``DEPTH`` bytes before it in all ``docs``."""
+def context_counts(training: DataFrame, docs: DataFrame) -> DataFrame:
+    """``gram, n, times``: how often each byte follows the ``DEPTH`` bytes before it, in the
+    texts of ``training`` and in those of ``docs``; every gram of either has a row."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             grams, n = np.unique(_grams(*_words(part.column("text")))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(
-        count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    learnt, asked = (texts.select(F.col("text").cast("string")).mapInArrow(
+        count, "gram long, n long") for texts in (training, docs))
+    none = F.lit(0).cast("long")
+    return learnt.withColumn("times", none).unionByName(
+        asked.select("gram", none.alias("n"), F.col("n").alias("times"))).groupBy("gram").agg(
+        F.sum("n").alias("n"), F.sum("times").alias("times"))
+
+
+def _last_bytes(column: str, n: int) -> Column:
+    return F.col(column).bitwiseAND(F.lit((1 << (8 * n)) - 1))
 
 
-def train_suffix_tree(docs: DataFrame, min_share: float = MIN_SHARE,
-                      divergence: float = DIVERGENCE) -> SuffixTree:
-    """Learn the tree from all ``docs`` (``text``).
+def tree_chances(counts: DataFrame, divergence: float = DIVERGENCE) -> DataFrame:
+    """``gram, chance``: for every row of ``counts`` (``gram, n``), the probability of the
+    gram's last byte after the bytes before it, in the tree that the counts ``n`` give.
 
-    Counts stay distributed; only contexts that hold at least ``min_share`` of all bytes
-    reach the driver, at most 1 / ``min_share`` for each depth.
+    Each depth is a stored table of its contexts and next bytes, built from the next shorter
+    one.  A context has at most 256 next bytes, so its rows always fit in one task.  Grams
+    with ``n`` = 0 shape no state and get what the states leave for unseen bytes.
     """
-    counts = stored(context_counts(docs), "context-counts")
-    total = counts.agg(F.sum("n").alias("n")).head()["n"] or 0
-    tree = SuffixTree()
-    for depth in range(DEPTH + 1):
-        key = F.col("gram").bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1))
-        level = counts.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-        often = level.groupBy(F.shiftright("key", 8).alias("context")).agg(
-            F.sum("n").alias("all")).where(F.col("all") >= max(2.0, min_share * total))
-        rows = level.join(often, F.shiftright("key", 8) == F.col("context")).select(
-            "key", "n").toArrow()
-        if not rows.num_rows or len(tree.depths) < depth:
+    levels = [counts.select("gram", "n")]
+    for size in range(DEPTH, 0, -1):
+        levels.append(stored(levels[-1].groupBy(_last_bytes("gram", size).alias("gram")).agg(
+            F.sum("n").alias("n")), "context-counts"))
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    total = F.greatest(F.sum("n").over(context), F.lit(1))
+    kinds = F.count_if(F.col("n") > 0).over(context)
+    own = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0))
+           + DISCOUNT * kinds * F.col("shorter")) / total
+    gain = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("own") / F.col("shorter"))).otherwise(0.0)
+    chances = None
+    for depth, level in enumerate(reversed(levels)):
+        if chances is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            level = level.withColumn("suffix", _last_bytes("gram", depth)).join(
+                chances.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")),
+                "suffix")
+        state = F.col("total") >= MIN_COUNT
+        if depth:
+            state &= F.sum(gain).over(context) >= divergence
+        chances = stored(level.withColumns({"total": total, "own": own}).select(
+            "gram", F.when(state, F.col("own")).otherwise(F.col("shorter")).alias("chance")),
+            "context-chances")
+    return chances
+
+
+def commonest(counts: DataFrame, rows: int) -> DataFrame:
+    """The rows of ``counts`` with the highest ``times``, at most ``rows``.
+
+    Rows are chosen by classes of about equal ``times``, so none are sorted in one task.
+    """
+    height = F.floor(F.log2("times") * 16)
+    classes = counts.where("times > 0").groupBy(height.alias("height")).count().collect()
+    least, taken = float("inf"), 0
+    for r in sorted(classes, key=lambda r: -r["height"]):
+        taken += r["count"]
+        if taken > rows:
             break
-        tree.grow(rows["key"].to_numpy(), rows["n"].to_numpy().astype(float), divergence)
-    return tree
+        least = r["height"]
+    return counts.where((F.col("times") > 0) & (height >= F.lit(least)))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -160,23 +162,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = (sums["n"] or 0) + ends, sums["v"] + (ends > 0)
     spark = docs.sparkSession
     head = counts.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).toArrow()
+    grams = stored(context_counts(training, docs), "gram-counts")
+    chances = tree_chances(grams)
+    hot = commonest(grams, HEAD_GRAMS).join(chances, "gram").select("gram", "chance").toArrow()
+    order = np.argsort(hot["gram"].to_numpy())
     shared = spark.sparkContext.broadcast(
-        (head["word"].combine_chunks(), head["c"].to_numpy(), train_suffix_tree(training)))
-    names = ["row", "doc_id", "n_tokens", "known", "base", "score", "word", "times"]
+        (head["word"].combine_chunks(), head["c"].to_numpy(), hot["gram"].to_numpy()[order],
+         np.log10(hot["chance"].to_numpy()[order])))
+    names = ["row", "doc_id", "n_tokens", "known", "base", "score", "word", "gram", "times"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-             pa.string(), pa.int64()]
+             pa.string(), pa.int64(), pa.int64()]
+
+    def rows(*columns: np.ndarray | pa.Array | None) -> pa.RecordBatch:
+        n = next(len(c) for c in columns if c is not None)
+        return pa.RecordBatch.from_arrays([
+            pa.nulls(n, t) if c is None else c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t)
+            for c, t in zip(columns, types, strict=True)], names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, often, tree = shared.value
+        common, often, hot, gain = shared.value
         gains = np.log10(often + 0.1)
         first = TaskContext.get().partitionId() << 36
         for part in _slices(batches):
             words, size = _words(part.column("text"))
             grams, length = _grams(words, size)
             kinds, which = np.unique(grams, return_inverse=True)
-            chance = np.log10(tree.chances(kinds))[which] if len(tree.depths) else (
-                np.full(len(grams), -np.log10(256)))
-            value = np.add.reduceat(chance, np.cumsum(length) - length)
+            spot = np.searchsorted(hot, kinds)
+            held = np.append(hot, -1)[spot] == kinds
+            value = np.add.reduceat(np.where(held, np.append(gain, 0)[spot], 0)[which],
+                                    np.cumsum(length) - length)
             coded = words.dictionary_encode()
             place = pc.index_in(coded.dictionary, common).fill_null(-1).to_numpy(
                 zero_copy_only=False)
@@ -186,33 +200,36 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             base = np.bincount(doc[at >= 0], gains[at[at >= 0]], len(size)) + np.log10(ends + 0.1)
             row = first + np.arange(len(size))
             first += len(size)
-            blank = pa.nulls(len(size))
-            yield pa.RecordBatch.from_arrays([
-                x.cast(t) if isinstance(x, pa.Array) else pa.array(x, t) for x, t in
-                zip([row, part.column("doc_id"), size + 1, known, base, value, blank, blank],
-                    types, strict=True)], names)
+            yield rows(row, part.column("doc_id"), size + 1, known, base, value, None, None, None)
             pair, times = np.unique(doc[at < 0] * max(1, len(place)) + index[at < 0],
                                     return_counts=True)
-            blank = pa.nulls(len(pair))
             rare = coded.dictionary.take(pa.array(pair % max(1, len(place))))
-            yield pa.RecordBatch.from_arrays([
-                x.cast(t) if isinstance(x, pa.Array) else pa.array(x, t) for x, t in
-                zip([row[pair // max(1, len(place))], blank, blank, blank, blank, blank, rare,
-                     times], types, strict=True)], names)
+            yield rows(row[pair // max(1, len(place))], None, None, None, None, None, rare, None,
+                       times)
+            left = np.flatnonzero(~held[which])
+            pair, times = np.unique(np.repeat(np.arange(len(size)), length)[left] * len(kinds)
+                                    + which[left], return_counts=True)
+            yield rows(row[pair // len(kinds)], None, None, None, None, None, None,
+                       kinds[pair % len(kinds)], times)
 
     scored = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "row long, doc_id long, n_tokens long, known long, base double, score double, "
-        "word string, times long"), "text-scores")
+        "word string, gram long, times long"), "text-scores")
     rare = scored.where("word is not null").select("row", "word", "times").join(
         counts, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("more"),
         F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 0.1)).alias("rest"))
+    seldom = scored.where("gram is not null").select("row", "gram", "times").join(
+        chances, "gram").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10("chance")).alias("seldom"))
     per_token = F.log10(F.lit(tokens + 0.1 * (distinct + 1)))
-    return scored.where("word is null").join(rare, "row", "left").select(
+    return scored.where("n_tokens is not null").join(rare, "row", "left").join(
+        seldom, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * per_token
-         ).alias("base_score"), "score")
+         ).alias("base_score"),
+        (F.col("score") + F.coalesce("seldom", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
