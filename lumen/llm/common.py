@@ -24,6 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a number of its own for every row in ``_row``.
+
+    Rows that are equal or share an id can then be told apart.
+    """
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def words(text: Column) -> Column:
     """The white-space separated words of a text, in order (null text: none)."""
     parts = F.split(F.coalesce(text, F.lit("")), WHITE_SPACE)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.common import let, stored
+from lumen.llm.common import let, numbered, stored
 from lumen.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -95,14 +95,14 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def word_streams(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size, start``: words of each document and before it in its source.
+    """``_row, doc_id, source, size, start``: words of each document and before it in its source.
 
     Documents of a source follow in the order of a hash, numbered in two levels so that a
     source of any size spreads over tasks.  Repeated rows are separate documents.
     """
     text = F.coalesce("text", F.lit(""))
     sized = stored(docs.select(
-        F.col("doc_id"), F.col("source").cast("string"),
+        "_row", "doc_id", F.col("source").cast("string"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
         F.pmod(F.xxhash64("doc_id"), F.lit(_STREAM_PARTS)).alias("part")), "mix-sizes")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(
@@ -110,10 +110,10 @@ def word_streams(docs: DataFrame) -> DataFrame:
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("n")).select(
         F.col("source").alias("s"), F.col("part").alias("p"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    within = Window.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source", "part").orderBy("doc_id", "size", "_row").rowsBetween(
         Window.unboundedPreceding, -1)
     return sized.join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))
-                      ).select("doc_id", "source", "size", (
+                      ).select("_row", "doc_id", "source", "size", (
                           F.col("part_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
                       ).alias("start"))
 
@@ -166,9 +166,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                 block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """The mix as (documents, passages).
 
-    Documents: ``doc_id, source, size, start, source_size, target, source_no``, every row of
-    ``docs`` (null texts have size 0).  Passages, the content of the mix: ``shard, slot,
-    doc_id, first_word, n_words``, a stretch of a document for each block that touches it.
+    ``docs`` has a number of its own for every row in ``_row``, by which passages belong to it.
+    Documents: ``_row, doc_id, source, size, start, source_size, target, source_no``, every row
+    of ``docs`` (null texts have size 0).  Passages, the content of the mix: ``shard, slot,
+    _row, first_word, n_words``, a stretch of a document for each block that touches it.
     """
     streams = stored(word_streams(docs), "mix-streams")
     totals = sorted(((r["source"], r["n"]) for r in
@@ -189,12 +190,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
         slots = shard_slots(spark, blocks, wanted, seed=seed)
     end = F.col("start") + F.col("size")
     parts = documents.where("size > 0").select(
-        "doc_id", "source_no", "start", end.alias("end"),
+        "_row", "source_no", "start", end.alias("end"),
         F.explode(F.sequence(F.floor(F.col("start") / block_words),
                              F.floor((end - 1) / block_words))).alias("block"))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     passages = parts.join(slots.hint("merge"), ["source_no", "block"]).select(
-        "shard", "slot", "doc_id", (begin - F.col("start")).alias("first_word"),
+        "shard", "slot", "_row", (begin - F.col("start")).alias("first_word"),
         (F.least(F.col("end"), (F.col("block") + 1) * block_words) - begin).alias("n_words"))
     return documents, passages
 
@@ -205,16 +206,17 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document appears once with all words that the mix takes and, if it takes some of them
     again, once more with those.  White space behind a word stays with it.
     """
-    _, passages = mix_sources(docs)
-    taken = passages.groupBy(F.col("doc_id").alias("_id"), "first_word", "n_words").count()
-    turns = taken.select("_id", F.struct("first_word", "n_words").alias("s"), F.explode(
+    rows = numbered(docs)
+    _, passages = mix_sources(rows)
+    taken = passages.groupBy("_row", "first_word", "n_words").count()
+    turns = taken.select("_row", F.struct("first_word", "n_words").alias("s"), F.explode(
         F.sequence(F.lit(1), F.col("count").cast("int"))).alias("_turn"))
-    stretches = turns.groupBy("_id", "_turn").agg(F.array_sort(F.collect_list("s")).alias("_s"))
+    stretches = turns.groupBy("_row", "_turn").agg(F.array_sort(F.collect_list("s")).alias("_s"))
     chunks = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     text = let(chunks, lambda words: F.array_join(F.flatten(F.transform(
         "_s", lambda s: F.slice(words, (s["first_word"] + 1).cast("int"),
                                 s["n_words"].cast("int")))), ""))
-    mixed = docs.join(stretches, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", text)
+    mixed = rows.join(stretches, "_row").withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)
@@ -222,10 +224,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 def mixture(docs: DataFrame) -> DataFrame:
     """Per document: ``size, source_size, target`` of its source, and ``taken``: its words in
-    the mix, repeats counted.  Rows that share an id all show the words taken from any of them."""
-    documents, passages = mix_sources(docs)
-    taken = passages.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n_words").alias("taken"))
-    return documents.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    the mix, repeats counted.  Rows that share an id each show their own words."""
+    documents, passages = mix_sources(docs.withColumn("_row", F.monotonically_increasing_id()))
+    taken = passages.groupBy("_row").agg(F.sum("n_words").alias("taken"))
+    return documents.join(taken, "_row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.common import stored
+from lumen.llm.common import numbered, stored
 from lumen.llm.components import connected_components
 from lumen.llm.shingles import shingle_sets
 from lumen.sources.tables import read_table
@@ -223,12 +223,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each near-duplicate class.
+    """``docs`` with only one row of each near-duplicate class, that of the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay; all columns are kept.
+    Rows are compared by their texts, whether they share a ``doc_id``, have one or not.  Rows
+    without words are copies if they share a ``doc_id``.  All columns are kept.
     """
-    dropped = near_duplicate_classes(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "n_shingles", "component_id")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy(
+        by_id.alias("by_id"), F.when(by_id, F.col("doc_id")).otherwise(F.col("component_id"))
+    ).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
