@@ -79,7 +79,7 @@ class Rule:
 
 
 def text_rules(tokens: Column, text: Column) -> list[Rule]:
-    """Rules on the characters and neighbouring words of a text (null text counts as empty)."""
+    """Rules on the characters, neighbouring words and lines of a text (null text is empty)."""
     text = F.coalesce(text, F.lit(""))
     size = F.length(text)
     return [
@@ -88,17 +88,16 @@ def text_rules(tokens: Column, text: Column) -> list[Rule]:
         Rule("shouting", F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) * 2 > size),
         Rule("exclamations", F.length(F.regexp_replace(text, r"[^!]+", "")) * 25 > size),
         Rule("stutter", stuttered_words(tokens) * 100 > F.size(tokens) * MAX_REPEATED_PERCENT),
+        Rule("repeated_lines", repeated_lines(text) * 2 > F.size(F.split(text, "\n"))),
     ]
 
 
-def repetition_rules(tokens: Column, text: Column) -> list[Rule]:
+def repetition_rules(tokens: Column) -> list[Rule]:
     """Rules on the number of words and on repeated passages."""
     n = F.size(tokens)
     return [
         Rule("short", n < MIN_WORDS),
         Rule("repeated_words", repeated_words(tokens) * 100 > n * MAX_REPEATED_PERCENT),
-        Rule("repeated_lines", repeated_lines(F.coalesce(text, F.lit(""))) * 2
-             > F.size(F.split(F.coalesce(text, F.lit("")), "\n"))),
     ]
 
 
@@ -139,7 +138,7 @@ def keep_good_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Data
     Null and empty texts have no words and are rejected as too short.
     """
     tokens, text = words(F.col("text")), F.col("text")
-    rules = text_rules(tokens, text) + repetition_rules(tokens, text)
+    rules = text_rules(tokens, text) + repetition_rules(tokens)
     ordered = order_rules(sampled(docs.select("doc_id", "text"), sample_rows), rules)
     return docs.where(first_failure(ordered).isNull())
 
