@@ -3,8 +3,8 @@
 Three patterns find assigned secrets, access keys and long hex strings.  Beyond them, any
 long opaque value is a candidate; whether it is a secret depends on who else has it.  The
 hash of every candidate is counted over the distinct repositories and owners that hold it in
-the whole corpus: a value copied by many owners is an example from documentation, one that
-stays with a few owners looks like a live credential.
+the whole corpus: a value copied by many owners, or into many repositories of one, is an
+example from documentation; one that stays in a few places looks like a live credential.
 
 Everything runs on native column functions.  Hot values are counted in two steps that are
 both combined before the shuffle.
@@ -24,6 +24,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 OPAQUE = r"[A-Za-z0-9+/_=-]{20,}"
 MAX_OWNERS = 2  # a value held by more owners is taken for a copied example
+MAX_REPOSITORIES = 10  # so is one in more repositories, whoever owns them
 KINDS = ("assign", "access", "hex", "live")  # in the order in which equal starts are listed
 
 _SPAN = "array<struct<start:int,kind_no:int,end:int,value:string>>"
@@ -86,12 +87,14 @@ def value_owners(values: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS,
+                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """``doc_id, base, live, copied``: spans of every row of ``docs`` that has any.
 
-    ``live`` holds opaque values of at most ``max_owners`` owners and ``copied`` those of more.
-    Each span is (start, kind_no, end, value).  Null owners count as one owner.  Rows with one
-    ``doc_id`` are told apart by their text.
+    ``live`` holds opaque values of at most ``max_owners`` owners and ``max_repositories``
+    repositories, and ``copied`` those of more of either.  Each span is (start, kind_no, end,
+    value).  Null owners count as one owner.  Rows with one ``doc_id`` are told apart by their
+    text.
     """
     named = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"),
                         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
@@ -102,11 +105,10 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     values = found.select("doc_id", "text_hash", "repository", "owner",
                           F.explode("maybe").alias("span")).withColumn(
         "hash", F.sha2(F.col("span.value"), 256))
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = values.join(value_owners(values), "hash").groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_set(F.when(F.col("owners") <= max_owners, F.col("span")))
-                     ).alias("live"),
-        F.array_sort(F.collect_set(F.when(F.col("owners") > max_owners, F.col("span")))
-                     ).alias("copied"))
+        F.array_sort(F.collect_set(F.when(few, F.col("span")))).alias("live"),
+        F.array_sort(F.collect_set(F.when(~few, F.col("span")))).alias("copied"))
     none = F.array().cast(_SPAN)
     bare = found.select("doc_id", "text_hash", "base").dropDuplicates(["doc_id", "text_hash"])
     same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("doc_id", "text_hash")]
