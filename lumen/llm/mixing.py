@@ -203,20 +203,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
-    A document appears once with all words that the mix takes and, if it takes some of them
-    again, once more with those.  White space behind a word stays with it.
+    Each run of adjacent words that the mix takes of a document is a row, so that no text goes
+    on across a gap; words taken again are in further rows.  White space behind a word stays
+    with it.
     """
     rows = numbered(docs)
     _, passages = mix_sources(rows)
     taken = passages.groupBy("_row", "first_word", "n_words").count()
-    turns = taken.select("_row", F.struct("first_word", "n_words").alias("s"), F.explode(
-        F.sequence(F.lit(1), F.col("count").cast("int"))).alias("_turn"))
-    stretches = turns.groupBy("_row", "_turn").agg(F.array_sort(F.collect_list("s")).alias("_s"))
+    turns = taken.select("_row", "first_word", "n_words", F.explode(
+        F.sequence(F.lit(1), F.col("count").cast("int"))).alias("turn"))
+    order = Window.partitionBy("_row", "turn").orderBy("first_word")
+    gap = F.col("first_word") != F.lag(F.col("first_word") + F.col("n_words"), 1, -1).over(order)
+    runs = turns.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(order)).groupBy(
+        "_row", "turn", "run").agg(F.min("first_word").alias("first_word"),
+                                   F.sum("n_words").alias("n_words"))
+    runs = runs.groupBy("_row").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_runs"))
     chunks = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    text = let(chunks, lambda words: F.array_join(F.flatten(F.transform(
-        "_s", lambda s: F.slice(words, (s["first_word"] + 1).cast("int"),
-                                s["n_words"].cast("int")))), ""))
-    mixed = rows.join(stretches, "_row").withColumn("text", text)
+    texts = let(chunks, lambda words: F.transform("_runs", lambda s: F.array_join(F.slice(
+        words, (s["first_word"] + 1).cast("int"), s["n_words"].cast("int")), "")))
+    kept = [c for c in docs.columns if c != "text"]
+    mixed = rows.join(runs, "_row").select(*kept, F.explode(texts).alias("text"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)
