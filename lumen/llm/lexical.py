@@ -27,7 +27,7 @@ from lumen.sources.tables import read_table
 
 TOP = 20
 BLOCK_POSTINGS = 200_000  # about so many pairs of a document and a term make a block
-BROADCAST_TERMS = 1_000_000  # at most so many query terms are held by every task
+BROADCAST_ROWS = 1_000_000  # query terms or strata: at most so many are held by every task
 FIRST_VISITS = 2  # blocks that every query visits before there is a threshold
 GROUP_QUERIES = 1000  # queries that visit a block together
 _CELLS = 1 << 23  # impacts held at once in a task
@@ -69,6 +69,11 @@ def term_counts(docs: DataFrame) -> DataFrame:
         count, "row long, doc_id long, n long, term string, tf long")
 
 
+def held_if_small(table: DataFrame) -> DataFrame:
+    """``table``, given to every task in a join if it has at most ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def term_weights(postings: DataFrame, docs: int) -> DataFrame:
     """``term, weight``: rare terms weigh more; ``docs`` is the number of all documents."""
     held = postings.groupBy("term").agg(F.count("*").alias("df"))
@@ -83,8 +88,9 @@ def stratified_index(postings: DataFrame, docs: int, terms: int) -> DataFrame:
     terms and all their terms.  ``m`` is 100 for a text of mean length, and at least 75.
     """
     placed = postings.withColumn("m", 75 + F.expr(f"({25 * docs} * n) div {max(terms, 1)}"))
-    blocks = placed.groupBy("m").agg(F.ceil(F.count("*") / BLOCK_POSTINGS).alias("blocks"))
-    return placed.join(blocks, "m").withColumn(
+    blocks = stored(placed.groupBy("m").agg(
+        F.ceil(F.count("*") / BLOCK_POSTINGS).alias("blocks")), "strata")
+    return placed.join(held_if_small(blocks), "m").withColumn(
         "block", F.pmod(F.xxhash64("row"), F.col("blocks"))).groupBy("m", "block", "term", "tf").agg(
         F.collect_list(F.struct("row", "doc_id")).alias("docs"))
 
@@ -150,9 +156,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """
     queries = stored(term_counts(queries.select(F.col("item_id").alias("doc_id"), "text").distinct()),
                      "query-terms")
-    wanted = queries.select("term").distinct()
-    if queries.count() <= BROADCAST_TERMS:
-        wanted = F.broadcast(wanted)
+    wanted = held_if_small(stored(queries.select("term").distinct(), "wanted-terms"))
     size = F.coalesce(F.regexp_count("text", F.lit(TERM)), F.lit(0)).cast("long")
     total = docs.select(size.alias("n")).agg(
         F.count_if(F.col("n") > 0).alias("docs"), F.coalesce(F.sum("n"), F.lit(0)).alias("terms")).head()

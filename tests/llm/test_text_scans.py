@@ -56,7 +56,7 @@ def best_documents(docs, query, top):
 
 
 @pytest.mark.parametrize("limits", [{}, {"BLOCK_POSTINGS": 5, "_CELLS": 40, "GROUP_QUERIES": 2,
-                                         "BROADCAST_TERMS": 0, "_SLICE_BYTES": 300}])
+                                         "BROADCAST_ROWS": 0, "_SLICE_BYTES": 300}])
 def test_search_equals_scoring_every_document(spark, docs, texts, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(lexical, name, value)
