@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.functions.ordering import latest_marker
+
 COUNTERS = ("latency_sum", "latency_count")
 
 
@@ -30,12 +32,16 @@ def _increase(value: str, prev: Column) -> Column:
 
 
 def with_increases(scrapes: DataFrame) -> DataFrame:
-    """Adds ``ts_us`` and per-sample reset-aware increases ``d_<counter>`` (0 for the first)."""
+    """Adds ``ts_us`` and per-sample reset-aware increases ``d_<counter>``.
+
+    The first sample of an instance has increases of 0 and is not ``paired``.
+    """
     order = Window.partitionBy("instance").orderBy("ts_us")
     base = scrapes.withColumn("ts_us", F.unix_micros("scraped_at"))
     return base.select(
         "job", "instance", "scraped_at", "ts_us", *COUNTERS,
-        *[_increase(c, F.lag(c).over(order)).alias(f"d_{c}") for c in COUNTERS])
+        *[_increase(c, F.lag(c).over(order)).alias(f"d_{c}") for c in COUNTERS],
+        F.lag("ts_us").over(order).isNotNull().alias("paired"))
 
 
 def counter_rate(scrapes: DataFrame, range_s: int = 120) -> DataFrame:
@@ -98,3 +104,38 @@ def scaling_speedup(trials: DataFrame) -> DataFrame:
     one = F.max(F.when(F.col("workers") == 1, F.col("mean"))).over(Window.partitionBy("deployment"))
     return per.select("deployment", "workers", "n", "lo", "hi", "mean",
                       F.when(one != 0, F.col("mean") / one).alias("speedup"))
+
+
+def with_deployment(samples: DataFrame, targets: DataFrame) -> DataFrame:
+    """``samples`` with the ``region`` and ``version`` deployed at their time; null before any.
+
+    An as-of join: both tables are merged in time order per instance, and every sample takes the
+    latest deployment at or before it.  Series are worked on in blocks of an hour.
+    """
+    # Deployments get even places and samples odd ones, so that one at the same time comes first.
+    merged = samples.withColumn("place", 2 * F.unix_micros("scraped_at") + 1).unionByName(
+        targets.select("instance", (2 * F.unix_micros("deployed_at")).alias("place")),
+        allowMissingColumns=True)
+    placed = latest_marker(merged, ["instance"], "place", F.col("place") % 2 == 0,
+                           F.floor(F.col("place") / (2 * 3_600_000_000)), "deployed")
+    live = targets.select("instance", (2 * F.unix_micros("deployed_at")).alias("deployed"),
+                          "region", "version")
+    return placed.where("place % 2 <> 0").join(live, ["instance", "deployed"], "left").select(
+        *samples.columns, "region", "version")
+
+
+def deployment_bottlenecks(scrapes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Services ranked by mean latency within each region, per deployed version (1 = slowest).
+
+    An increase belongs to what was deployed at the later of its two scrapes.  Unknown regions
+    and versions form groups of their own.
+    """
+    inc = with_increases(scrapes).where("paired")
+    groups = with_deployment(inc, targets).groupBy("region", "job", "version").agg(
+        F.countDistinct("instance").alias("instances"),
+        F.sum("d_latency_count").cast("bigint").alias("requests"), F.sum("d_latency_sum").alias("busy"))
+    slowest = Window.partitionBy("region").orderBy(F.col("mean_latency_ms").desc_nulls_last())
+    return groups.select(
+        "region", "job", "version", "instances", "requests",
+        F.when(F.col("requests") != 0, 1000.0 * F.col("busy") / F.col("requests")).alias(
+            "mean_latency_ms")).withColumn("position", F.dense_rank().over(slowest).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.operators import graph as ops
+from lumen.operators.bow_tie import bow_tie
 from lumen.session import output_dir
 from lumen.sources.files import (parse_tab_ranks, parse_tuple_ranks, read_csv, read_lines,
                                  tab_rank_lines, tuple_rank_lines, write_csv, write_lines)
@@ -127,6 +128,11 @@ def graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.vertices(link_edges(spark, base_dir))
 
 
+def web_graph_bow_tie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component of every page, and whether it is in the core, leads to it or hangs off it."""
+    return bow_tie(link_edges(spark, base_dir))
+
+
 def out_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outgoing links per source page, parallel links and self-loops included."""
     return ops.out_degrees(link_edges(spark, base_dir))

@@ -52,6 +52,18 @@ SELECT job, instances, requests, mean_latency_ms,
 FROM j
 """
 
+DEPLOYMENT_BOTTLENECKS_SQL = _INCREASES + """
+, p AS (SELECT *, row_number() OVER (PARTITION BY instance ORDER BY scraped_at) AS no FROM d),
+t AS (SELECT DISTINCT ON (instance, deployed_at) * FROM scrape_targets),
+g AS (SELECT region, job, version, count(DISTINCT p.instance)::BIGINT AS instances,
+             sum(dc)::BIGINT AS requests,
+             CASE WHEN sum(dc) <> 0 THEN 1000 * sum(ds) / sum(dc) END AS mean_latency_ms
+      FROM p ASOF LEFT JOIN t ON p.instance = t.instance AND p.scraped_at >= t.deployed_at
+      WHERE no > 1 GROUP BY ALL)
+SELECT *, dense_rank() OVER (PARTITION BY region ORDER BY mean_latency_ms DESC NULLS LAST)::INTEGER AS position
+FROM g
+"""
+
 SLOWEST_INSTANCES_SQL = _PER_INSTANCE + """
 SELECT row_number() OVER (ORDER BY 1000 * si / ci DESC, instance)::INTEGER AS position,
        job, instance, 1000 * si / ci AS mean_latency_ms
@@ -197,6 +209,12 @@ def service_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
     return counters.service_bottlenecks(scrapes(spark, base_dir))
 
 
+def deployment_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Services ranked by mean latency per region and the version deployed at the time."""
+    targets = read_table(spark, base_dir, "scrape_targets").distinct()
+    return counters.deployment_bottlenecks(scrapes(spark, base_dir), targets)
+
+
 def slowest_instances(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 instances with the highest whole-series mean latency."""
     return counters.slowest_instances(scrapes(spark, base_dir))

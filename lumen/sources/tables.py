@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumen.session import output_dir
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``."""
@@ -26,3 +28,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Catalyst, so callers should select only what they use.
     """
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a new folder that the cluster shares, and read back.
+
+    Loops use it between their rounds: the next round starts from stored rows, also after an
+    executor is lost, and its plan stays as short as the first one's.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

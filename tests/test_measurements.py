@@ -6,7 +6,7 @@ from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("name", ["counter_rate", "counter_mean_latency", "service_bottlenecks",
-                                  "slowest_instances", "scaling_speedup", "host_benchmarks",
+                                  "slowest_instances", "deployment_bottlenecks", "scaling_speedup", "host_benchmarks",
                                   "link_rtt", "link_bandwidth", "benchmark_ranking",
                                   "region_bandwidth_matrix"])
 def test_measurement_jobs_match_sql(spark, sf_dir, name):
@@ -23,6 +23,23 @@ def test_counter_rate_small_case(spark):
     assert got[1:4] == pytest.approx([600.0, 1200.0, 400.0])
 
 
+def test_increases_belong_to_what_was_deployed_at_the_later_scrape(spark):
+    scrapes = spark.sql("""
+        select * from values ('svc', 'a:1', 0, 1.0, 10), ('svc', 'a:1', 10, 2.0, 20),
+          ('svc', 'a:1', 7200, 5.0, 40), ('svc', 'a:1', 7210, 1.0, 5), ('svc', 'b:1', 0, 1.0, 1),
+          ('web', 'c:1', 0, 1.0, 1), ('web', 'c:1', 5, 1.0, 1)
+        as t(job, instance, s, latency_sum, latency_count)""").selectExpr(
+        "job", "instance", "timestamp_seconds(s) as scraped_at", "latency_sum", "latency_count")
+    targets = spark.sql("""
+        select * from values ('a:1', 'north', 'v1', 10), ('a:1', null, 'v2', 7205),
+          ('b:1', 'north', 'v1', 0), ('c:1', 'north', 'v1', 6), ('d:1', 'north', 'v9', 0)
+        as t(instance, region, version, s)""").selectExpr(
+        "instance", "region", "version", "timestamp_seconds(s) as deployed_at")
+    got = {tuple(r) for r in counters.deployment_bottlenecks(scrapes, targets).collect()}
+    assert got == {("north", "svc", "v1", 1, 30, 4000.0 / 30, 1),
+                   (None, "svc", "v2", 1, 5, 200.0, 1), (None, "web", None, 1, 0, None, 2)}
+
+
 def test_link_log_parsing(spark):
     # made-up benchmark log lines with documentation addresses
     text = [
