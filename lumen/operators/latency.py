@@ -55,28 +55,31 @@ def parse_latency_lines(lines: DataFrame, run: str = "run_id", line_no: str = "l
 
 def chunk_profile(samples: DataFrame, by: Sequence[str], position: str, size: int = 50,
                   label: F.Column | None = None, label_name: str = "label",
-                  value: str = "latency_ms") -> DataFrame:
+                  value: str = "latency_ms", counted: dict[str, F.Column] | None = None) -> DataFrame:
     """p50, p95 and max over consecutive chunks of ``size`` rows in ``position`` order.
 
     ``chunk`` 0 holds positions 1..size; a short last chunk is kept.  ``label``
-    is taken from the chunk's first row by position.
+    is taken from the chunk's first row by position.  ``counted`` names further
+    columns, each the number of rows that meet a condition.
     """
+    counted = counted or {}
     by = list(by)
     chunked = samples.withColumn("chunk", F.floor((F.col(position) - 1) / size).cast("bigint"))
     pct = linear_percentiles(value, [0.5, 0.95])
-    aggs = [F.count(F.lit(1)).alias("n"), pct.alias("_p"), F.max(value).alias("max_ms")]
+    aggs = [F.count(F.lit(1)).alias("n"), *(F.count_if(c).alias(k) for k, c in counted.items()), pct.alias("_p"), F.max(value).alias("max_ms")]
     if label is not None:
         aggs.append(F.min_by(label, F.col(position)).alias(label_name))
     out = chunked.groupBy(*by, "chunk").agg(*aggs)
     cols = [*by, "chunk"] + ([label_name] if label is not None else []) + [
-        "n", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), "max_ms"]
+        "n", *counted, F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), "max_ms"]
     return out.select(*cols)
 
 
-def latency_profile(samples: DataFrame, size: int = 50) -> DataFrame:
+def latency_profile(samples: DataFrame, size: int = 50,
+                    counted: dict[str, F.Column] | None = None) -> DataFrame:
     """Per run and chunk of ``size`` samples in file order, labelled by first time of day."""
     return chunk_profile(samples, ["run_id"], "seq", size,
-                         label=F.date_format("ts", "HH:mm:ss"))
+                         label=F.date_format("ts", "HH:mm:ss"), counted=counted)
 
 
 def label_phases(samples: DataFrame, cutoff: str = lat.DEFAULT_CUTOFF) -> DataFrame:

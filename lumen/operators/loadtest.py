@@ -10,13 +10,12 @@ before ranking them (``functions.stats.nearest_rank``).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumen.functions.latency import plus_millis
 from lumen.functions.stats import LOADTEST_PERCENTILES, approx_percentiles, nearest_rank
+from lumen.operators.history import history
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -141,136 +140,33 @@ def slow_requests_by_worker(requests: DataFrame, threshold_ms: float = 400.0) ->
 _HISTORY_POINTS = {"p50": "0.50", "p95": "0.95", "p99": "0.99"}
 
 
-MEDIAN_MAX_BUCKETS = 64  # value buckets of the largest runs for the running median
-MEDIAN_ROWS_PER_BUCKET = 500_000  # a run gets one bucket per this many latencies
+def _completions(requests: DataFrame, *columns: Column | str) -> DataFrame:
+    return requests.select("run_id", *columns, F.unix_micros(completion()).alias("done_us"),
+                           "latency_ms", "response_bytes", is_failure().alias("failed"))
 
 
-def _bucket_medians(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Answer running rank queries inside one (run, value bucket).
+def stats_history(requests: DataFrame, window_s: int = 10) -> DataFrame:
+    """Per run and whole UTC second: cumulative totals beside trailing-window rates.
 
-    Rows with a value ``v`` are counts ``c`` of that latency completing in
-    ``tick_s``; rows with ``need`` ask for the smallest value whose count of
-    values completed up to that tick, within the bucket, reaches ``need``.
-    """
-    data = pdf[pdf["need"].isna()]
-    asks = pdf[pdf["need"].notna()].sort_values("tick_s")
-    if asks.empty:
-        return pd.DataFrame({"run_id": pd.Series([], dtype=object),
-                             "tick_s": pd.Series([], dtype="int64"),
-                             "total_median": pd.Series([], dtype="float64")})
-    uniq = np.sort(data["v"].unique())
-    order = data.sort_values("tick_s")
-    ticks = order["tick_s"].to_numpy()
-    idx = np.searchsorted(uniq, order["v"].to_numpy())
-    cs = order["c"].to_numpy().astype(np.int64)
-    counts = np.zeros(len(uniq), dtype=np.int64)
-    out = np.full(len(asks), np.nan)
-    j = 0
-    for q, (t, need) in enumerate(zip(asks["tick_s"].to_numpy(), asks["need"].to_numpy())):
-        while j < len(ticks) and ticks[j] <= t:
-            counts[idx[j]] += cs[j]
-            j += 1
-        cum = np.cumsum(counts)
-        k = np.searchsorted(cum, need, side="left")
-        if k < len(uniq):
-            out[q] = uniq[k]
-    return pd.DataFrame({"run_id": asks["run_id"].to_numpy(), "tick_s": asks["tick_s"].to_numpy(),
-                         "total_median": out})
-
-
-def running_median(rows: DataFrame, grid: DataFrame, max_buckets: int = MEDIAN_MAX_BUCKETS,
-                   rows_per_bucket: int = MEDIAN_ROWS_PER_BUCKET) -> DataFrame:
-    """Nearest-rank median of all latencies completed up to each grid tick, per run.
-
-    Exact, without holding a large run in one task: a run's latencies are split
-    into ``ceil(n / rows_per_bucket)`` value ranges (at most ``max_buckets``,
-    bounds from a quantile sketch).  Running counts per (run, bucket) locate, for
-    every tick, the bucket holding the median and the rank needed inside it; each
-    (run, bucket) then answers its own rank queries over its pre-aggregated
-    (tick, latency) counts.
+    A request belongs to the first tick whose end (tick + 1 s) is at or after its completion.
     """
-    lat = rows.where(F.col("latency_ms").isNotNull())
-    qs = [i / max_buckets for i in range(1, max_buckets)]
-    per_run = lat.groupBy("run_id").agg(
-        F.percentile_approx("latency_ms", qs, 1000).alias("_bounds"),
-        F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(
-            F.count(F.lit(1)) / F.lit(rows_per_bucket)))).cast("int").alias("_nb"))
-    cnt = lat.groupBy("run_id", "tick_s", F.col("latency_ms").alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
-    fine = F.size(F.filter("_bounds", lambda x: x < F.col("v")))
-    cnt = cnt.join(per_run, "run_id").select(
-        "run_id", "tick_s", "v", "c",
-        F.floor(fine * F.col("_nb") / F.lit(max_buckets)).cast("int").alias("b"))
-    grid_b = grid.join(per_run.select("run_id", "_nb"), "run_id").select(
-        "run_id", "tick_s", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("b"))
-    coarse = cnt.groupBy("run_id", "b", "tick_s").agg(F.sum("c").alias("n"))
-    upto = Window.partitionBy("run_id", "b").orderBy("tick_s").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cum = grid_b.join(coarse, ["run_id", "b", "tick_s"], "full").select(
-        "run_id", "b", "tick_s", F.sum(F.coalesce("n", F.lit(0))).over(upto).alias("cum"))
-    cum = cum.join(grid, ["run_id", "tick_s"], "left_semi")
-    by_b = Window.partitionBy("run_id", "tick_s").orderBy("b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = cum.select("run_id", "tick_s", "b", "cum",
-                        F.sum("cum").over(by_b).alias("upto_b"),
-                        F.sum("cum").over(Window.partitionBy("run_id", "tick_s")).alias("total"))
-    half = F.floor((F.col("total") + 1) / 2)
-    asks = ranked.where((F.col("total") > 0) & (F.col("upto_b") >= half)
-                        & (F.col("upto_b") - F.col("cum") < half)).select(
-        "run_id", "b", "tick_s", F.lit(None).cast("double").alias("v"),
-        F.lit(None).cast("long").alias("c"),
-        (half - (F.col("upto_b") - F.col("cum"))).cast("long").alias("need"))
-    both = cnt.select("run_id", "b", "tick_s", "v", "c", F.lit(None).cast("long").alias("need")
-                      ).unionByName(asks)
-    return both.groupBy("run_id", "b").applyInPandas(
-        _bucket_medians, "run_id string, tick_s long, total_median double")
-
-
-def stats_history(requests: DataFrame, window_s: int = 10,
-                  median_rows_per_bucket: int = MEDIAN_ROWS_PER_BUCKET) -> DataFrame:
-    """Per run and whole UTC second: cumulative totals beside trailing-window rates.
+    return history(_completions(requests), ["run_id"], _HISTORY_POINTS, window_s).select(
+        "run_id", F.timestamp_seconds("tick_s").alias("tick"), "total_requests", "total_failures",
+        "total_median", "total_avg", "total_min", "total_max", "rps", "failures_per_s",
+        *_HISTORY_POINTS)
 
-    A request belongs to the first tick whose end (tick + 1 s) is at or after
-    its completion.  Trailing statistics over (end - window_s, end] are built by
-    copying each per-second aggregate to the ``window_s`` ticks that see it, so
-    every group stays within a window's worth of requests.
+
+def endpoint_history(requests: DataFrame, window_s: int = 10) -> DataFrame:
+    """Like :func:`stats_history` per method and endpoint, with all percentiles and mean sizes.
+
+    ``Aggregated`` rows, of null method, cover the whole run.
     """
-    done_us = F.unix_micros(completion())
-    tick_s = (F.ceil(done_us / F.lit(1_000_000.0)) - 1).cast("long")
-    rows = requests.select("run_id", tick_s.alias("tick_s"), "latency_ms",
-                           is_failure().alias("failed"),
-                           F.floor(done_us / F.lit(1_000_000)).cast("long").alias("sec"))
-    bounds = rows.groupBy("run_id").agg(F.min("sec").alias("first"), F.max("sec").alias("last"))
-    grid = bounds.select("run_id", F.explode(F.sequence("first", "last")).alias("tick_s"))
-    per_tick = rows.groupBy("run_id", "tick_s").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("f"),
-        F.sum("latency_ms").alias("ls"), F.count("latency_ms").alias("lc"),
-        F.min("latency_ms").alias("lmin"), F.max("latency_ms").alias("lmax"))
-    # Running totals over every tick that has requests or is on the grid.
-    merged = grid.join(per_tick, ["run_id", "tick_s"], "full")
-    upto = Window.partitionBy("run_id").orderBy("tick_s").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = merged.select(
-        "run_id", "tick_s",
-        F.sum(F.coalesce("n", F.lit(0))).over(upto).alias("total_requests"),
-        F.sum(F.coalesce("f", F.lit(0))).over(upto).alias("total_failures"),
-        (F.sum("ls").over(upto) / F.sum("lc").over(upto)).alias("total_avg"),
-        F.min("lmin").over(upto).alias("total_min"), F.max("lmax").over(upto).alias("total_max"))
-    running = running.join(grid, ["run_id", "tick_s"], "left_semi")
-    # Trailing window: each tick's rows count for ticks tick .. tick + window_s - 1.
-    shifted = rows.select("run_id", F.explode(F.sequence(
-        F.col("tick_s"), F.col("tick_s") + window_s - 1)).alias("tick_s"), "latency_ms", "failed")
-    window = shifted.groupBy("run_id", "tick_s").agg(
-        (F.count(F.lit(1)) / float(window_s)).alias("rps"),
-        (F.count_if("failed") / float(window_s)).alias("failures_per_s"))
-    window_pct = nearest_rank(shifted, ["run_id", "tick_s"], "latency_ms", _HISTORY_POINTS)
-    medians = running_median(rows, grid, rows_per_bucket=median_rows_per_bucket)
-    out = (running.join(medians, ["run_id", "tick_s"], "left")
-           .join(window, ["run_id", "tick_s"], "left")
-           .join(window_pct, ["run_id", "tick_s"], "left"))
-    return out.select(
-        "run_id", F.timestamp_seconds(F.col("tick_s")).alias("tick"),
-        "total_requests", "total_failures", "total_median", "total_avg", "total_min", "total_max",
-        F.coalesce("rps", F.lit(0.0)).alias("rps"),
-        F.coalesce("failures_per_s", F.lit(0.0)).alias("failures_per_s"),
-        "p50", "p95", "p99")
+    levels = F.inline(F.array(
+        F.struct(F.lit(0).alias("level"), "method", "endpoint"),
+        F.struct(F.lit(1).alias("level"), F.lit("").alias("method"), F.lit("Aggregated").alias("endpoint"))))
+    rows = _completions(requests.select(
+        levels.alias("level", "m", "e"), "run_id", "started_at", "latency_ms", "response_bytes", "status"),
+        "level", "m", "e")
+    return history(rows, ["run_id", "level", "m", "e"], LOADTEST_PERCENTILES, window_s).withColumns({
+        "tick": F.timestamp_seconds("tick_s"), "method": F.when(F.col("level") == 0, F.col("m")),
+        "endpoint": F.col("e")}).drop("level", "m", "e", "tick_s")

@@ -9,25 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.functions.latency import DEFAULT_CUTOFF
+from lumen.functions.latency import DEFAULT_CUTOFF, LATENCY_LINE
 from lumen.operators import latency as ops
 from lumen.operators.loadtest import distinct_requests
 from lumen.session import output_dir
-from lumen.sources.files import write_lines
+from lumen.sources.files import read_lines, run_of_file, write_lines
 from lumen.sources.tables import read_table
 
-_PATTERN = (r"\[(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2},\d{3})\]"
-            r".*Response time: (\d+\.\d+) ms")
-
 LATENCY_LOG_PARSE_SQL = f"""
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY line_no)::BIGINT AS seq,
        ts, latency_ms FROM (
   SELECT run_id, line_no,
-         strptime(regexp_extract(line, '{_PATTERN}', 1) || ' ' ||
-                  replace(regexp_extract(line, '{_PATTERN}', 2), ',', '.'),
-                  '%Y-%m-%d %H:%M:%S.%g') AS ts,
-         regexp_extract(line, '{_PATTERN}', 3)::DOUBLE AS latency_ms
-  FROM request_log WHERE regexp_matches(line, '{_PATTERN}'))
+         strptime(replace(regexp_extract(line, '{LATENCY_LINE}', 1), ',', '.'), '%Y-%m-%d %H:%M:%S.%g') AS ts,
+         regexp_extract(line, '{LATENCY_LINE}', 2)::DOUBLE AS latency_ms
+  FROM request_log WHERE regexp_matches(line, '{LATENCY_LINE}'))
 """
 
 _PHASED = f"""
@@ -170,6 +165,28 @@ def latency_report_from_log(spark: SparkSession, base_dir: str,
         "first_ts", "last_ts")
 
 
+def analyse_log_files(spark: SparkSession, path: str, cutoff: str = DEFAULT_CUTOFF) -> dict[str, DataFrame]:
+    """The whole latency analysis of a folder of client log files.
+
+    Each run is one file, or one ``run_id=...`` folder.  The files are parsed once, into stored
+    samples that feed three written tables: ``profile`` over chunks of 50 samples in file order,
+    ``summary`` of cold against warm requests, and ``histogram`` of both in 30 bins.
+    """
+    root = output_dir(spark, "latency_analysis")
+    lines = read_lines(spark, path)
+    named = lines.select(run_of_file(F.col("file_name")).alias("run_id"), "line_no",
+                         F.col("value").alias("line"))
+    ops.parse_latency_lines(named).write.parquet(f"{root}/samples")
+    samples = spark.read.parquet(f"{root}/samples")
+    labelled = ops.label_phases(ops.number_samples(samples), cutoff)
+    tables = {"profile": ops.latency_profile(labelled, counted={"n_cold": F.col("phase") == "cold"}),
+              "summary": ops.phase_summary(samples, cutoff),
+              "histogram": ops.phase_histogram(samples, cutoff)}
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in tables}
+
+
 def cold_start_cutoff(spark: SparkSession, base_dir: str, slow_ms: float = 400.0,
                       warm_streak: int = 20) -> DataFrame:
     """Per run, where the cold start ends: the sample before the first lasting warm streak."""

@@ -133,3 +133,22 @@ def test_datetime_cutoff_across_midnight(spark):
 def test_phase_summary_scans_the_log_once(spark, sf_dir):
     plan = plans.phase_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("folders", [True, False])
+def test_log_files_give_the_same_tables_as_the_log(spark, tmp_path, folders):
+    times = [f"16:08:{40 + i // 10},{i % 10}00" for i in range(130)]
+    logs = {run: _log(spark, [250.0 + (i * k) % 97 for i in range(130)], times, run)
+            for k, run in ((7, "run 1"), (11, "02"))}
+    for run, log in logs.items():
+        folder = tmp_path / (f"run_id={run}" if folders else "")
+        folder.mkdir(exist_ok=True)
+        lines = ["KeyboardInterrupt", *(r.line for r in log.orderBy("line_no").collect())]
+        (folder / (("part-0" if folders else run) + ".txt")).write_text("\n".join(lines))
+    written = plans.analyse_log_files(spark, str(tmp_path))
+    samples = ops.parse_latency_log(logs["run 1"].unionByName(logs["02"]))
+    for name, table in (("profile", ops.latency_profile(samples)), ("summary", ops.phase_summary(samples)),
+                        ("histogram", ops.phase_histogram(samples))):
+        assert sorted(map(tuple, written[name].select(table.columns).collect())) == sorted(map(tuple, table.collect()))
+    cold = {(r.run_id, r.chunk): r.n_cold for r in written["profile"].collect()}
+    assert cold["02", 0] == 50 and cold["02", 2] == 23 and sum(cold.values()) == 2 * 123

@@ -1,11 +1,17 @@
 import datetime as dt
+import math
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from lumen.functions.stats import LOADTEST_PERCENTILES
 from lumen.operators import loadtest as ops
 from lumen.plans import loadtest as plans
+from lumen.sources import loadtest_csv as csv
 from tests.oracle import assert_same, duck
 
 
@@ -31,51 +37,74 @@ def test_endpoint_stats_approx_ranks(spark, sf_dir):
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n
 
 
-def _history_brute(pdf):
-    """Direct per-tick evaluation of the history definition, for the test."""
-    pdf = pdf.copy()
-    us = pdf.started_at.astype("int64") // 1000 if pdf.started_at.dtype.kind == "M" else None
-    pdf["done_us"] = us + (pdf.latency_ms.fillna(0) * 1000).round().astype("int64")
-    out = []
-    for run, g in pdf.groupby("run_id"):
-        first, last = g.done_us.min() // 10**6, g.done_us.max() // 10**6
-        for t in range(first, last + 1):
-            end = (t + 1) * 10**6
-            sofar = g[g.done_us <= end]
-            win = g[(g.done_us > end - 10 * 10**6) & (g.done_us <= end)]
-            lat = np.sort(sofar.latency_ms.dropna().to_numpy())
-            wl = np.sort(win.latency_ms.dropna().to_numpy())
-            fail = (win.status == 0) | (win.status >= 400)
-
-            def nr(v, p):
-                return v[int(np.ceil(p * len(v))) - 1] if len(v) else None
-            out.append((run, t, len(sofar), int(((sofar.status == 0) | (sofar.status >= 400)).sum()),
-                        nr(lat, 0.5), lat.mean() if len(lat) else None, len(win) / 10, fail.sum() / 10,
-                        nr(wl, 0.5), nr(wl, 0.95), nr(wl, 0.99)))
+def _history_brute(rows):
+    """Direct evaluation of every second of every group, for the test."""
+    out = {}
+    df = pd.DataFrame(rows, columns=["run_id", "method", "endpoint", "started_at", "latency_ms",
+                                     "status", "response_bytes"])
+    df["done"] = (df.started_at.dt.tz_localize("UTC").astype("int64") // 1000 * (
+        1 if df.started_at.dtype == "datetime64[ns]" else 1000) + (df.latency_ms.fillna(0) * 1000).round())
+    df["failed"] = (df.status == 0) | (df.status >= 400)
+
+    def ranked(x, share):
+        x = np.sort(x.dropna().to_numpy())
+        return x[math.ceil(Decimal(share) * len(x)) - 1] if len(x) else None
+
+    def stat(x, name):
+        return getattr(x, name)() if x.notna().any() else None
+
+    for run, r in df.groupby("run_id"):
+        first, last = int(r.done.min() // 10**6), int(r.done.max() // 10**6)
+        groups = [((m, e), g) for (m, e), g in r.groupby(["method", "endpoint"])]
+        for (method, endpoint), g in [*groups, ((None, "Aggregated"), r)]:
+            for t in range(first, last + 1):
+                past = g[g.done <= (t + 1) * 10**6]
+                if past.empty:
+                    continue
+                late = past[past.done > (t - 9) * 10**6]
+                out[run, t, method, endpoint] = (
+                    len(past), int(past.failed.sum()), ranked(past.latency_ms, "0.5"),
+                    stat(past.latency_ms, "mean"), stat(past.latency_ms, "min"), stat(past.latency_ms, "max"),
+                    stat(past.response_bytes, "mean"), len(late) / 10, late.failed.sum() / 10,
+                    *(ranked(late.latency_ms, p) for p in LOADTEST_PERCENTILES.values()))
     return out
 
 
-@pytest.mark.parametrize("per_bucket", [500_000, 7])
-def test_stats_history_matches_brute_force(spark, per_bucket):
+@pytest.fixture(scope="module")
+def history_rows():
     base = dt.datetime(2024, 10, 1, 12, 0, 0)
-    rows = []
     rng = np.random.default_rng(7)
-    for i in range(300):
+    rows = []
+    for i in range(400):
         start = base + dt.timedelta(microseconds=int(rng.integers(0, 40_000_000)))
-        lat = None if i % 37 == 0 else float(round(rng.uniform(100, 3000), 2))
-        status = 0 if lat is None else (500 if i % 11 == 0 else 200)
-        rows.append((i, "run-a" if i % 3 else "run-b", start, lat, status))
-    # exact whole-second completion, an edge of the tick rule
-    rows.append((999, "run-a", base + dt.timedelta(seconds=5), 1000.0, 200))
-    df = spark.createDataFrame(rows, "request_id long, run_id string, started_at timestamp, latency_ms double, status int")
-    got = ops.stats_history(df, median_rows_per_bucket=per_bucket).orderBy("run_id", "tick").collect()
-    pdf = pd.DataFrame(rows, columns=["request_id", "run_id", "started_at", "latency_ms", "status"])
-    pdf["started_at"] = pdf.started_at.dt.tz_localize("UTC").dt.tz_convert(None)
-    want = sorted(_history_brute(pdf))
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g.run_id == w[0] and int(g.tick.replace(tzinfo=dt.timezone.utc).timestamp()) == w[1]
-        assert (g.total_requests, g.total_failures) == (w[2], w[3])
-        assert g.total_median == w[4] and g.total_avg == pytest.approx(w[5])
-        assert (g.rps, g.failures_per_s) == pytest.approx((w[6], w[7]))
-        assert (g.p50, g.p95, g.p99) == (w[8], w[9], w[10])
+        latency = None if i % 37 == 0 else float(round(rng.choice([rng.uniform(1, 3000), 280, 0.0]), 2))
+        status = 0 if latency is None else 500 if i % 11 == 0 else 200
+        rows.append(("run-a" if i % 3 else "01", "GET" if i % 5 else "PUT", '/a "b", c ' if i % 2 else "/\n x",
+                     start, latency, status, None if i % 13 == 0 else i))
+    # Completed exactly on a whole second, an edge of the rule.
+    return [*rows, ("run-a", "GET", "/edge", base + dt.timedelta(seconds=5), 1000.0, 200, 7)]
+
+
+REQUESTS = ("run_id string, method string, endpoint string, started_at timestamp, latency_ms double, "
+            "status int, response_bytes long")
+TOTALS = ["total_requests", "total_failures", "total_median", "total_avg", "total_min", "total_max",
+          "total_avg_bytes", "rps", "failures_per_s", *LOADTEST_PERCENTILES]
+
+
+def test_history_matches_brute_force(spark, history_rows, tmp_path):
+    df = spark.createDataFrame(history_rows, REQUESTS)
+    want = _history_brute(history_rows)
+    found = ops.endpoint_history(df)
+    csv.write_history(found, str(tmp_path / "history"))
+    read = csv.read_history(spark, str(tmp_path / "history"), by_run=True).withColumnRenamed("name", "endpoint")
+    for table in (found.withColumn("epoch_s", F.unix_seconds("tick")), read):
+        got = {(r.run_id, r.epoch_s, r.method, r.endpoint): tuple(r[c] for c in TOTALS)
+               for r in table.collect()}
+        assert got.keys() == want.keys()
+        assert all(got[k] == pytest.approx(want[k]) for k in want)
+    runs = ops.stats_history(df).withColumn("epoch_s", F.unix_seconds("tick")).collect()
+    assert {(r.run_id, r.epoch_s) for r in runs} == {k[:2] for k in want}
+    for r in runs:
+        whole = dict(zip(TOTALS, want[r.run_id, r.epoch_s, None, "Aggregated"], strict=True))
+        assert all(r[c] == pytest.approx(whole[c]) for c in TOTALS if c in r)
+
