@@ -10,6 +10,8 @@ before ranking them (``functions.stats.nearest_rank``).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +137,22 @@ def slow_requests_by_worker(requests: DataFrame, threshold_ms: float = 400.0) ->
         (F.col("slow") / F.col("requests")).alias("slow_share"), "first_slow")
 
 
+def error_budget(requests: DataFrame, allowed_ratio: str = "0.01") -> DataFrame:
+    """Per endpoint and UTC day of the start: failures against the allowed share of requests.
+
+    ``allowed_ratio`` is decimal text, so that 3 failures in 300 requests stay within 0.01.
+    """
+    day = F.to_date(F.to_utc_timestamp("started_at", F.current_timezone()))
+    allowed = F.lit(Decimal(allowed_ratio)) * F.col("requests")
+    return requests.groupBy("endpoint", day.alias("day")).agg(
+        F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures")).select(
+        "endpoint", "day", "requests", "failures",
+        (F.col("failures") / F.col("requests")).alias("failure_ratio"),
+        allowed.cast("double").alias("allowed_failures"),
+        F.try_divide(F.col("failures").cast("double"), allowed.cast("double")).alias("budget_used"),
+        (F.col("failures") > allowed).alias("exceeded"))
+
+
 # ---------------------------------------------------------------- history
 
 _HISTORY_POINTS = {"p50": "0.50", "p95": "0.95", "p99": "0.99"}

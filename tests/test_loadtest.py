@@ -16,7 +16,7 @@ from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("name", ["endpoint_stats", "failure_counts", "exception_counts",
-                                  "run_summary", "slow_cold_requests_by_worker"])
+                                  "run_summary", "endpoint_error_budget", "slow_cold_requests_by_worker"])
 def test_loadtest_jobs_match_sql(spark, sf_dir, name):
     assert_same(getattr(plans, name)(spark, sf_dir), duck(sf_dir), getattr(plans, name.upper() + "_SQL"))
 
@@ -108,3 +108,12 @@ def test_history_matches_brute_force(spark, history_rows, tmp_path):
         whole = dict(zip(TOTALS, want[r.run_id, r.epoch_s, None, "Aggregated"], strict=True))
         assert all(r[c] == pytest.approx(whole[c]) for c in TOTALS if c in r)
 
+
+
+def test_error_budget_is_decided_exactly(spark):
+    day = dt.datetime(2024, 10, 1, 23, 59)
+    rows = [(f"/{n}", day, 500 if i < n else 200) for n in (3, 4) for i in range(300)]
+    df = spark.createDataFrame(rows, "endpoint string, started_at timestamp, status int")
+    got = {r.endpoint: (r.budget_used, r.exceeded) for r in ops.error_budget(df).collect()}
+    assert got == {"/3": (1.0, False), "/4": (pytest.approx(4 / 3), True)}
+    assert {r.budget_used for r in ops.error_budget(df, "0").collect()} == {None}
