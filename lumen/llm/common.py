@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keeps_names(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets ``work``, which adds columns named ``_...`` for its own use, take any documents.
+
+    Given columns of such names have others while it runs.
+    """
+    @functools.wraps(work)
+    def shielded(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        aside = {name: f"given {i}" for i, name in enumerate(docs.columns) if name.startswith("_")}
+        back = {other: name for name, other in aside.items()}
+        return work(docs.withColumnsRenamed(aside), *args, **kwargs).withColumnsRenamed(back)
+
+    return shielded
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, stored, with a number of its own for every row in ``_row``.
 

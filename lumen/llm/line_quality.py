@@ -117,7 +117,12 @@ class LineField:
 
 
 def train_line_field(texts: list[str | None], good: list[bool], steps: int = STEPS) -> LineField:
-    """Fit the field by gradient ascent on the likelihood of the line labels (Adam steps)."""
+    """Fit the field by gradient ascent on the likelihood of the line labels (Adam steps).
+
+    Without texts nothing is known, and every line is as likely good as bad.
+    """
+    if not texts:
+        return LineField(np.zeros(line_features(pa.array([""]))[0].shape[1]), np.zeros((2, 2)))
     features, _, counts = line_features(pa.array(texts, pa.string()))
     label = np.repeat(np.array(good, dtype=float), counts)
     pairs = np.zeros((2, 2))

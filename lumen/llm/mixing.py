@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.common import let, numbered, stored
+from lumen.llm.common import keeps_names, let, numbered, stored
 from lumen.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -200,6 +200,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     return documents, passages
 
 
+@keeps_names
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.common import numbered, stored
+from lumen.llm.common import keeps_names, numbered, stored
 from lumen.llm.components import connected_components
 from lumen.llm.shingles import shingle_sets
 from lumen.sources.tables import read_table
@@ -222,6 +222,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+@keeps_names
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with only one row of each near-duplicate class, that of the smallest ``doc_id``.
 

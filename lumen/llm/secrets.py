@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.llm.common import let, stored
+from lumen.llm.common import keeps_names, let, stored
 from lumen.sources.tables import read_table
 
 ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -137,6 +137,7 @@ def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
         "_base": F.coalesce("_base", none), "_live": F.coalesce("_live", none)})
 
 
+@keeps_names
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret span replaced by ``mark``, and ``n_chars`` brought in line.
 
