@@ -30,8 +30,8 @@ BLOCK_POSTINGS = 200_000  # about so many pairs of a document and a term make a
 BROADCAST_ROWS = 1_000_000  # query terms or strata: at most so many are held by every task
 FIRST_VISITS = 2  # blocks that every query visits before there is a threshold
 GROUP_QUERIES = 1000  # queries that visit a block together
-_CELLS = 1 << 23  # impacts held at once in a task
-_SLICE_BYTES = 8_000_000
+_CELLS = 1 << 22  # impacts held at once in a task
+_SLICE_BYTES = 2_000_000
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A-Z to lower case; every other ASCII character that is no digit or letter to a blank.
