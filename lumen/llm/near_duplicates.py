@@ -7,10 +7,12 @@ one of the first shingles of both (a quarter of each set).  The join runs on tho
 1. One pass counts all shingles in a table of fixed size and fingerprints every set, so that
    equal sets are linked without comparing them.
 2. A second pass writes the first shingles of each set; those seen only once are dropped.
-3. Every document is compared with the first document behind each of its shingles.  Length,
-   positional and suffix filters discard most pairs; the rest are verified once on whole texts.
-4. Shingles whose documents still lie in several classes have all pairs across classes checked
-   in the same way, so no link is lost although groups of copies are never compared pairwise.
+3. Every document is compared with the most typical document behind each of its shingles.
+   Length, positional and suffix filters discard most pairs; the rest are verified once on whole
+   texts.
+4. Shingles whose documents still lie in several classes have the pairs across classes checked.
+   Documents that hold too few of those shingles to link are left out before that join.  So no
+   link is lost although groups of copies are never compared pairwise.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ _SLICE_BITS = 15  # counts are added up in slices of 2^15 places
 _RANK_BITS = 6  # leading bits of a shingle's key: how much commoner than usual it is
 _SPREAD = 64
 _SLICE_DOCS = 1000
+_BANDS = 64  # bands of set sizes to each doubling
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +90,10 @@ def shingle_ranks(profile: DataFrame) -> np.ndarray:
 
 
 def first_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``key, doc_id, n, place``: the first shingles of each set in the global order.
+    """``key, doc_id, n, place, own``: the first shingles of each set in the global order.
 
+    ``own`` is the percentage of them that are not commoner than usual.  In a large group of near
+    copies it grows with a document's edits, so the smallest marks the text that the others vary.
     Of equal sets within one task only the first is written.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -96,7 +101,7 @@ def first_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, seen = shared.value.astype(np.uint64), set()
         for part in _slices(batches):
-            keys, ids, sizes = [], [], []
+            keys, ids, sizes, owns = [], [], [], []
             for doc_id, s in zip(part.column("doc_id").to_pylist(),
                                  shingle_sets(part.column("text")), strict=True):
                 mark = (len(s), int(np.add.reduce(s)), int(np.bitwise_xor.reduce(s * s)))
@@ -111,15 +116,18 @@ def first_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 keys.append(np.sort(order))
                 ids.append(doc_id)
                 sizes.append(len(s))
+                owns.append(100 * int((order >> np.uint64(64 - _RANK_BITS) == 0).sum()) // len(order))
             count = np.array([len(k) for k in keys], np.int64)
             key = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
             place = np.arange(len(key)) - np.repeat(np.cumsum(count) - count, count)
             yield pa.RecordBatch.from_arrays([
                 pa.array(key), pa.array(np.repeat(np.array(ids, np.int64), count)),
                 pa.array(np.repeat(np.array(sizes, np.int32), count)),
-                pa.array(place.astype(np.int32))], ["key", "doc_id", "n", "place"])
+                pa.array(place.astype(np.int32)),
+                pa.array(np.repeat(np.array(owns, np.int32), count))],
+                ["key", "doc_id", "n", "place", "own"])
 
-    return docs.mapInArrow(emit, "key long, doc_id long, n int, place int")
+    return docs.mapInArrow(emit, "key long, doc_id long, n int, place int, own int")
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -147,6 +155,57 @@ def _may_link(pairs: DataFrame) -> DataFrame:
         & (F.col("shared") + rest >= _needed(F.col("n"), F.col("m")))).select("a", "b")
 
 
+def _least_shared(n: Column, m: Column) -> Column:
+    """How many first shingles linked sets of ``n`` and ``m`` shingles share at least."""
+    return _needed(n, m) + 1 - F.greatest(F.ceil(n * PERCENT / 100), F.ceil(m * PERCENT / 100))
+
+
+def _pairs_across(left: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of documents of different classes that pass all filters.
+
+    ``left`` has the first shingles whose documents lie in several classes.  Linked sets of
+    similar size share many of them, and all of those come after the first shared one.  So a
+    document only looks for others behind a shingle if enough of its own follow (``ahead``).
+    Each key lists its documents' sizes in narrow bands, with the largest ``ahead`` of two
+    classes in each; documents are joined to the bands where one of another class can link.
+    In a large group of near copies most are thus ruled out before the join, not pair by pair.
+    """
+    after = Window.partitionBy("doc_id").orderBy(F.desc("key"))
+    rows = stored(left.select(
+        "key", "doc_id", "n", "place", "class", F.row_number().over(after).alias("ahead"),
+        F.floor(F.log2("n") * _BANDS).cast("int").alias("band")), "held-shingles")
+    tops = rows.groupBy("key", "band", "class").agg(
+        F.max("ahead").alias("most"), F.min("n").alias("low"), F.max("n").alias("high"))
+    best = tops.groupBy("key", "band").agg(
+        F.max(F.struct("most", "class")).alias("best"), F.min("low").alias("low"),
+        F.max("high").alias("high"))
+    second = tops.join(best.select("key", "band", "best"), ["key", "band"]).where(
+        "class <> best.class").groupBy("key", "band").agg(F.max("most").alias("second"))
+    bands = best.join(second, ["key", "band"], "left").withColumnRenamed("band", "other")
+    theirs = F.when(F.col("class") == F.col("best.class"), F.col("second")).otherwise(
+        F.col("best.most"))
+    # The closer a size is to n, the more must be shared: the ends of a band ask for the least.
+    # Rounding can shift that by two.
+    least = F.least(*(_least_shared(F.col("n"), F.col(end)) for end in ("low", "high"))) - 2
+    met = stored(rows.join(bands, "key").where(
+        (F.col("high") * 100 >= F.col("n") * PERCENT) & (F.col("n") * 100 >= F.col("low") * PERCENT)
+        & (theirs >= least) & (F.col("ahead") >= least)).select(*rows.columns, "other"),
+        "open-shingles")
+    partner = met.select("key", F.col("band").alias("other"), F.col("other").alias("band"), *(
+        F.col(c).alias(f"o_{c}") for c in ("doc_id", "n", "place", "class", "ahead")))
+    n, m = F.col("n"), F.col("o_n")
+    pairs = met.join(partner, ["key", "band", "other"]).where(
+        (F.col("class") < F.col("o_class")) & (n * 100 >= m * PERCENT) & (m * 100 >= n * PERCENT)
+        & (F.least("ahead", "o_ahead") >= _least_shared(n, m))
+        & (F.least(n - F.col("place"), m - F.col("o_place")) >= _needed(n, m))).select(
+        F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b"), "n", m.alias("m")).distinct()
+    held = rows.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    return pairs.join(held.select(F.col("doc_id").alias("a"), F.col("keys").alias("keys_a")), "a").join(
+        held.select(F.col("doc_id").alias("b"), F.col("keys").alias("keys_b")), "b").where(
+        F.size(F.array_intersect("keys_a", "keys_b")) >= _least_shared(n, F.col("m"))).select(
+        "a", "b").distinct()
+
+
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets link; their parts between a few cuts bound the overlap first."""
     needed = -(-PERCENT * (len(a) + len(b)) // (100 + PERCENT))
@@ -198,7 +257,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     postings = stored(postings.withColumn("times", F.count("*").over(group)).where(
         common | (F.col("times") > 1)).drop("times"), "first-shingles")
 
-    firsts = postings.groupBy("key").agg(F.min(F.struct("doc_id", "n", "place")).alias("f"))
+    firsts = postings.groupBy("key").agg(F.min(F.struct("own", "doc_id", "n", "place")).alias("f"))
     stars = stored(_may_link(postings.join(firsts, "key").where("doc_id <> f.doc_id").select(
         F.col("doc_id").alias("a"), F.col("f.doc_id").alias("b"), "n", F.col("f.n").alias("m"),
         F.col("place").alias("i"), F.col("f.place").alias("j"))), "star-pairs")
@@ -210,11 +269,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     split = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where(
         "x <> y").select("key")
     left = stored(placed.join(split, "key"), "split-shingles")
-    other = left.select("key", *(F.col(c).alias(f"o_{c}") for c in ("doc_id", "n", "place", "class")))
-    across = _may_link(left.join(other, "key").where("class < o_class").select(
-        F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b"), "n", F.col("o_n").alias("m"),
-        F.col("place").alias("i"), F.col("o_place").alias("j")))
-    late = stored(across, "late-pairs")
+    late = stored(_pairs_across(left), "late-pairs")
     more = stored(verify_pairs(texts, late), "late-links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
