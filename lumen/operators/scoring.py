@@ -18,9 +18,10 @@ and inlined as literals: the class of a row is the argmax over classes of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -133,8 +134,14 @@ def score_requests(events: DataFrame, model: LinearModel, body: str = "body",
     ok = F.col("error_code").isNull()
     scored = staged.select(*keep, "error_code", classes.alias("classes"),
                            F.when(ok, F.size("features").cast("int")).alias("n_rows"))
+    return responses(scored, [*keep, "classes", "n_rows"])
+
+
+def responses(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``error_code`` and the HTTP answer to requests with ``error_code`` and ``classes``."""
+    ok = F.col("error_code").isNull()
     return scored.select(
-        *keep, "error_code", "classes", "n_rows",
+        *keep, "error_code",
         F.when(ok, F.lit(200)).otherwise(F.lit(500)).alias("status_code"),
         F.lit("application/json").alias("content_type"),
         F.when(ok, F.to_json("classes")).otherwise(
@@ -161,6 +168,24 @@ def predictions(scored: DataFrame, model: LinearModel) -> DataFrame:
         F.element_at(names, F.col("class_id")).alias("class_name"))
 
 
+def compare_models(events: DataFrame, current: LinearModel, candidate: LinearModel) -> DataFrame:
+    """Per route and pair of classes: feature rows and requests that both models classify so.
+
+    ``share`` is the part of the route's feature rows.  Invalid requests are left out.
+    """
+    checked = with_validation(events.select("event_id", "route", "body"), n_features=current.n_features)
+    pairs = F.transform("features", lambda x: F.struct(
+        argmax_class(class_scores(x, current), current).alias("current_class"),
+        argmax_class(class_scores(x, candidate), candidate).alias("candidate_class")))
+    rows = checked.select("event_id", "route", F.explode(pairs).alias("pair")).select(
+        "event_id", "route", "pair.*")
+    classes = ["route", "current_class", "candidate_class"]
+    # Counted per request first, so that no task has to tell a route's requests apart.
+    counts = rows.groupBy("event_id", *classes).agg(F.count("*").alias("n")).groupBy(*classes).agg(
+        F.sum("n").alias("n"), F.count("*").alias("requests"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("route")))
+
+
 def daily_mix(scored: DataFrame, model: LinearModel) -> DataFrame:
     """Requests, failures by code and predicted class counts per UTC day and route."""
     aggs = [F.count(F.lit(1)).alias("requests"),

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from lumen.operators import scoring as ops
-from lumen.operators import training
+from lumen.operators import training, tree_scoring
 from lumen.session import output_dir
 from lumen.sources.tables import read_table
 
@@ -111,6 +112,22 @@ def train_flower_classifier(spark: SparkSession, base_dir: str, version: str = "
     return stored.select("model_version", "class_id", "class_name", "weights", "bias")
 
 
+def score_requests_tree_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses of a forest learned from the flower samples, stored, and loaded once for all events."""
+    path = output_dir(spark, "flower_forest")
+    tree_scoring.fit_forest(flower_training_rows(spark, base_dir)).save(path)
+    scored = tree_scoring.score_requests(events(spark, base_dir), PipelineModel.load(path))
+    return scored.select("event_id", "status_code", "content_type", "body", "error_code")
+
+
+def candidate_model_replay(spark: SparkSession, base_dir: str, current: str = DEFAULT_MODEL,
+                           candidate: str = "v2") -> DataFrame:
+    """Where a candidate model version would answer the recorded requests differently."""
+    table = read_table(spark, base_dir, "model_coefs")
+    return ops.compare_models(events(spark, base_dir), ops.load_linear_model(table, current),
+                              ops.load_linear_model(table, candidate))
+
+
 def model_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of (label, predicted) for every stored model version."""
     return ops.confusion_matrix(flower_training_rows(spark, base_dir),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumen.operators import scoring as ops
-from lumen.operators import training
+from lumen.operators import training, tree_scoring
 from lumen.plans import scoring as plans
 from tests.oracle import assert_same, duck
 
@@ -123,3 +123,46 @@ def test_text_behind_the_json_value_is_invalid(spark, body):
     # made-up broken bodies
     df = spark.createDataFrame([(1, body)], "event_id long, body string")
     assert ops.with_validation(df).head()["error_code"] == "invalid_json"
+
+
+def test_stored_forest_answers_requests(spark, sf_dir):
+    got = plans.score_requests_tree_model(spark, sf_dir).withColumnRenamed("body", "answer").cache()
+    linear = plans.score_requests(spark, sf_dir).select(
+        "event_id", F.col("status_code").alias("s"), F.col("error_code").alias("e"), F.col("body").alias("b"))
+    both = got.join(linear, "event_id", "full")
+    assert both.where("not (status_code <=> s and error_code <=> e)").isEmpty()
+    assert both.where("status_code = 500 and answer <> b").isEmpty()
+    features = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
+    rows = ops.with_validation(plans.events(spark, sf_dir)).join(got, "event_id").where(
+        "status_code = 200").select(F.inline(F.arrays_zip(
+            F.col("features").alias("x"), F.from_json("answer", "array<int>").alias("class_id")))).select(
+        "class_id", *(F.col("x")[i].alias(f) for i, f in enumerate(features)))
+    assert rows.groupBy(*features).agg(F.countDistinct("class_id").alias("n")).where("n > 1").isEmpty()
+    known = plans.flower_training_rows(spark, sf_dir).where(F.col("label").isin(*training.CLASSES)).groupBy(
+        *features).agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
+    names = F.array(*(F.lit(c) for c in training.CLASSES))
+    n, right = rows.join(known, features).agg(
+        F.count("*"), F.count_if(F.get(names, F.col("class_id")) == F.col("label"))).first()
+    assert n >= 100 and right >= 0.9 * n
+
+
+def test_forest_needs_samples(spark):
+    none = spark.createDataFrame([], "label string, sepal_length double, sepal_width double, "
+                                     "petal_length double, petal_width double")
+    with pytest.raises(ValueError):
+        tree_scoring.fit_forest(none)
+
+
+def test_candidate_model_replay_adds_up(spark, sf_dir):
+    got = plans.candidate_model_replay(spark, sf_dir)
+    classes = {v: plans.predict_classes(spark, sf_dir, v).select(
+        "event_id", "row_index", F.col("class_id").alias(name))
+        for v, name in (("v1", "current_class"), ("v2", "candidate_class"))}
+    routes = plans.events(spark, sf_dir).select("event_id", "route")
+    rows = classes["v1"].join(classes["v2"], ["event_id", "row_index"]).join(routes, "event_id").toPandas()
+    want = rows.groupby(["route", "current_class", "candidate_class"]).agg(
+        n=("event_id", "size"), requests=("event_id", "nunique")).reset_index()
+    want["share"] = want["n"] / want.groupby("route")["n"].transform("sum")
+    assert sorted(map(tuple, got.collect())) == sorted(want.itertuples(index=False, name=None))
+    same = plans.candidate_model_replay(spark, sf_dir, "v1", "v1")
+    assert same.where("current_class <> candidate_class").isEmpty()
