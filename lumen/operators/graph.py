@@ -123,22 +123,6 @@ def _partitions(edges: DataFrame, partitions: int | None) -> int:
     return int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def weighted_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Edges ``src, dst, w`` with ``w = 1/outdeg(src)`` attached once."""
-    flat = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    deg = out_degrees(flat)
-    return flat.join(deg, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"), "out_degree")
-
-
-def pagerank_round(ranks: DataFrame, weighted: DataFrame, damping: float = 0.85) -> DataFrame:
-    """One round: ``id, rank`` for every page receiving a contribution."""
-    contrib = weighted.join(ranks.withColumnRenamed("id", "src"), "src").select(
-        F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
-    return contrib.groupBy("id").agg(
-        (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
-
-
 class _SaltedEdges:
     """Cached edges partitioned on the join key; hot sources spread over several salts."""
 
@@ -146,40 +130,40 @@ class _SaltedEdges:
         spark = edges.sparkSession
         # One row per source; reused for weights, the hot-source check and the seed.
         self.degrees = out_degrees(edges).persist(StorageLevel.MEMORY_AND_DISK)
-        total = self.degrees.agg(F.sum("out_degree")).first()[0] or 0
-        self.total = total
+        self.total = self.degrees.agg(F.sum("out_degree")).first()[0] or 0
         # A source with more edges than one partition's share gets ceil(deg/share) salts.
-        share = max(1, math.ceil(total / partitions))
+        share = max(1, math.ceil(self.total / partitions))
         hot = self.degrees.where(F.col("out_degree") > share).select(
             "src", F.least(F.lit(partitions), F.ceil(F.col("out_degree") / F.lit(share)))
             .cast("int").alias("n_salt"))
         hot_rows = hot.collect()  # at most `partitions` rows: sum(deg) <= total
         self.hot = spark.createDataFrame(hot_rows, hot.schema) if hot_rows else None
-        weighted = edges.join(self.degrees, "src").select(
-            "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-        if self.hot is not None:
-            weighted = weighted.join(F.broadcast(self.hot), "src", "left").select(
-                "src", F.when(F.col("n_salt").isNull(), F.lit(0)).otherwise(
-                    F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int").alias("salt"),
-                "dst", "w")
-            self.keys = ["src", "salt"]
-        else:
-            self.keys = ["src"]
         self.partitions = partitions
-        # Partitioned and sorted on exactly the join keys, so rounds neither
-        # reshuffle nor re-sort the cached edges.
-        self.edges = (weighted.repartition(partitions, *self.keys)
+        self.keys = ["src"] if self.hot is None else ["src", "salt"]
+        if self.hot is not None:
+            edges = edges.join(F.broadcast(self.hot), "src", "left").select(
+                "src", "dst", F.when(F.col("n_salt").isNull(), F.lit(0)).otherwise(
+                    F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int").alias("salt"))
+        # Edges move once: hot sources are spread before they meet their degrees, and the
+        # result is partitioned and sorted on exactly the keys that the rounds join on.
+        degrees = self._per_salt(self.degrees).repartition(partitions, *self.keys)
+        self.edges = (edges.repartition(partitions, *self.keys).join(degrees, self.keys)
+                      .select(*self.keys, "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
                       .sortWithinPartitions(*self.keys)
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.edges.count()
 
+    def _per_salt(self, sources: DataFrame) -> DataFrame:
+        """``sources`` with a row for every salt of a hot source."""
+        if self.hot is None:
+            return sources
+        last = F.coalesce("n_salt", F.lit(1)) - 1
+        return sources.join(F.broadcast(self.hot), "src", "left").withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), last))).drop("n_salt")
+
     def round(self, ranks: DataFrame) -> DataFrame:
         """Summed contributions ``id, total`` that every page receives from ``ranks``."""
-        r = ranks.select(F.col("id").alias("src"), "rank")
-        if self.hot is not None:
-            r = r.join(F.broadcast(self.hot), "src", "left").select(
-                "src", "rank",
-                F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"))
+        r = self._per_salt(ranks.select(F.col("id").alias("src"), "rank"))
         # When the edges are partitioned like Spark's own shuffles (same count, key src),
         # the previous round's aggregate already left the ranks partitioned on id, and
         # the join reuses that.  Otherwise the ranks are moved to the edges' partitioning

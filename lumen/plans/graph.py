@@ -155,9 +155,7 @@ def pagerank_keep_unreached(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pagerank_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """One round from rank 1 at every source."""
-    edges = link_edges(spark, base_dir)
-    seed = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    return ops.pagerank_round(seed, ops.weighted_edges(edges))
+    return ops.pagerank(link_edges(spark, base_dir), iterations=1)
 
 
 def pagerank_partitioned(spark: SparkSession, base_dir: str, partitions: int = 10) -> DataFrame:
