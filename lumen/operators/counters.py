@@ -7,8 +7,9 @@ trailing range ``(t - range, t]`` sums the increases of consecutive pairs
 inside the range and divides by the time between its first and last sample,
 without extrapolation; fewer than two samples give null.
 
-Per-instance series are windows over ``scraped_at``; a series is bounded by
-its scrape duration (hours at 15 s), so each window partition is small.
+An instance's series is worked on in blocks of time, so a task holds one block, however long the
+instance lives.  A block's first sample meets the last one before it through a table with one row
+per block, and samples that a trailing range still needs are copied into the next block.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from lumen.functions.ordering import latest_marker
 
 COUNTERS = ("latency_sum", "latency_count")
+_BLOCK_US = 6 * 3_600_000_000
 
 
 def distinct_scrapes(scrapes: DataFrame) -> DataFrame:
@@ -36,19 +38,28 @@ def with_increases(scrapes: DataFrame) -> DataFrame:
 
     The first sample of an instance has increases of 0 and is not ``paired``.
     """
-    order = Window.partitionBy("instance").orderBy("ts_us")
-    base = scrapes.withColumn("ts_us", F.unix_micros("scraped_at"))
-    return base.select(
+    sample = F.struct("ts_us", *COUNTERS)
+    base = scrapes.select("job", "instance", "scraped_at", F.unix_micros("scraped_at").alias("ts_us"),
+                          *COUNTERS).withColumn("block", F.floor(F.col("ts_us") / _BLOCK_US))
+    earlier = Window.partitionBy("instance").orderBy("block")
+    blocks = base.groupBy("instance", "block").agg(F.max(sample).alias("last")).select(
+        "instance", "block", F.lag("last").over(earlier).alias("carried"))
+    inside = F.lag(sample).over(Window.partitionBy("instance", "block").orderBy("ts_us"))
+    joined = base.withColumn("inside", inside).join(blocks, ["instance", "block"]).withColumn(
+        "prev", F.coalesce("inside", "carried"))
+    return joined.select(
         "job", "instance", "scraped_at", "ts_us", *COUNTERS,
-        *[_increase(c, F.lag(c).over(order)).alias(f"d_{c}") for c in COUNTERS],
-        F.lag("ts_us").over(order).isNotNull().alias("paired"))
+        *[_increase(c, F.col(f"prev.{c}")).alias(f"d_{c}") for c in COUNTERS],
+        F.col("prev").isNotNull().alias("paired"))
 
 
 def counter_rate(scrapes: DataFrame, range_s: int = 120) -> DataFrame:
     """``job, instance, ts, sum_rate, count_rate`` at every sample time."""
-    inc = with_increases(scrapes)
-    frame = Window.partitionBy("instance").orderBy("ts_us").rangeBetween(
-        -(range_s * 1_000_000 - 1), 0)
+    reach = range_s * 1_000_000 - 1
+    own = F.floor(F.col("ts_us") / _BLOCK_US)
+    inc = with_increases(scrapes).withColumn("block", F.explode(
+        F.sequence(own, F.floor((F.col("ts_us") + reach) / _BLOCK_US))))
+    frame = Window.partitionBy("instance", "block").orderBy("ts_us").rangeBetween(-reach, 0)
     n = F.count(F.lit(1)).over(frame)
     span = (F.col("ts_us") - F.min("ts_us").over(frame)) / F.lit(1_000_000.0)
     rates = []
@@ -56,7 +67,9 @@ def counter_rate(scrapes: DataFrame, range_s: int = 120) -> DataFrame:
         d = F.col(f"d_{c}")
         inside = F.sum(d).over(frame) - F.first(d).over(frame)
         rates.append(F.when(n >= 2, inside / span).cast("double").alias(name))
-    return inc.select("job", "instance", F.col("scraped_at").alias("ts"), *rates)
+    rated = inc.select("job", "instance", F.col("scraped_at").alias("ts"), *rates,
+                       (F.col("block") == own).alias("own"))
+    return rated.where("own").drop("own")
 
 
 def counter_mean_latency(scrapes: DataFrame, range_s: int = 120) -> DataFrame:

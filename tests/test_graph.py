@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lumen.operators import graph as ops
 from lumen.plans import graph as plans
@@ -174,6 +175,8 @@ def test_rounds_do_not_reshuffle_cached_edges(spark, hub):
     try:
         salted = _SaltedEdges(edges, 4 if hub else 8)
         assert (salted.hot is not None) == hub
+        if hub:  # its edges lie in several partitions
+            assert salted.edges.where("src = 9").select(F.spark_partition_id()).distinct().count() > 1
         ranks = salted.degrees.selectExpr("src AS id", "1.0D AS rank")
         totals = salted.round(ranks)
         totals.collect()

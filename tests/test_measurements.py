@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from lumen.operators import benchlogs, counters
@@ -101,3 +103,25 @@ def test_failed_cpu_test_has_no_latency(spark):
     got = sorted((r.section, r.metric, r.value) for r in benchlogs.host_metrics(df).collect())
     assert got == [(1, "events_per_s", 75.5), (1, "latency_avg_ms", 1.25), (1, "mib_per_s", 256.0),
                    (2, "mib_per_s", 128.0)]
+
+
+def test_counter_series_across_blocks(spark):
+    """A series over days, with gaps and restarts, equals a plain walk over its samples."""
+    rng = random.Random(3)
+    at, total, rows = 1_727_740_800, 0, []
+    for _ in range(1500):
+        at += rng.choice([15, 15, 15, 60, 119, 120, 9000 if rng.random() < 0.02 else 15])
+        total = rng.randrange(5) if rng.random() < 0.02 else total + rng.randrange(9)
+        rows.append((at, total))
+    scrapes = spark.createDataFrame(rows, "at long, latency_count long").selectExpr(
+        "'j' AS job", "'i' AS instance", "timestamp_seconds(at) AS scraped_at",
+        "cast(latency_count AS double) AS latency_sum", "latency_count")
+    for range_s in (120, 30_000):  # the second reaches over more than one block
+        want = {}
+        for k, (now, _) in enumerate(rows):
+            seen = [row for row in rows[:k + 1] if row[0] > now - range_s]
+            grown = sum(y - x if y >= x else y for (_, x), (_, y) in zip(seen, seen[1:]))
+            want[now] = grown / (now - seen[0][0]) if len(seen) > 1 else None
+        got = counters.counter_rate(scrapes, range_s).selectExpr("unix_seconds(ts)", "count_rate").collect()
+        assert len(got) == len(want)
+        assert all(rate == (want[t] if want[t] is None else pytest.approx(want[t])) for t, rate in got)
