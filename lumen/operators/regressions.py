@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.sources.tables import written
+
 
 def compare_with_previous_run(requests: DataFrame, limit: float = 3.0) -> DataFrame:
     """Per run, method and endpoint: is it slower than in the nearest earlier run that has it?
@@ -19,9 +21,11 @@ def compare_with_previous_run(requests: DataFrame, limit: float = 3.0) -> DataFr
     """
     what = ["method", "endpoint"]
     keys = ["run_id", *what]
-    began = requests.groupBy("run_id").agg(F.min("started_at").alias("began"))
-    counts = requests.where("latency_ms is not null").groupBy(*keys, F.col("latency_ms").alias("v")).agg(
-        F.count("*").alias("c"))
+    # Stored, so that requests are read and counted once, and no task also holds what counting takes.
+    stored = written(requests.groupBy(*keys, F.col("latency_ms").alias("v")).agg(
+        F.count("*").alias("c"), F.min("started_at").alias("began")), "latency-counts")
+    began = stored.groupBy("run_id").agg(F.min("began").alias("began"))
+    counts = stored.where("v is not null").drop("began")
     order = Window.partitionBy(*what).orderBy("began", "run_id")
     pairs = counts.select(*keys).distinct().join(began, "run_id").select(
         *keys, F.lag("run_id").over(order).alias("baseline_run_id")).where("baseline_run_id is not null")

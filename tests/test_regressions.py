@@ -20,3 +20,12 @@ def test_baseline_is_the_nearest_run_with_latencies(spark):
               "latency_ms double")).collect()
     assert sorted((r.run_id, r.baseline_run_id, r.slower_share, r.z is None, r.verdict) for r in got) == [
         ("c", "a", 1.0, False, "slower"), ("d", "c", 0.5, True, "same")]
+
+
+def test_copies_are_sought_only_after_requests_are_dealt_out(spark, sf_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(plans, "compare_with_previous_run", seen.append)
+    plans.latency_regressions(spark, sf_dir)
+    plan = seen[0]._jdf.queryExecution().sparkPlan().toString()
+    below = seen[0]._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(request_id#")
+    assert "Aggregate" in plan and len(below) == 2 and "Aggregate" not in below[1]
