@@ -161,8 +161,11 @@ class _SaltedEdges:
         return sources.join(F.broadcast(self.hot), "src", "left").withColumn(
             "salt", F.explode(F.sequence(F.lit(0), last))).drop("n_salt")
 
-    def round(self, ranks: DataFrame) -> DataFrame:
-        """Summed contributions ``id, total`` that every page receives from ``ranks``."""
+    def round(self, ranks: DataFrame, unranked: float | None = None) -> DataFrame:
+        """Summed contributions ``id, total`` that every page receives from ``ranks``.
+
+        Sources missing in ``ranks`` send nothing, or hold the rank ``unranked``.
+        """
         r = self._per_salt(ranks.select(F.col("id").alias("src"), "rank"))
         # When the edges are partitioned like Spark's own shuffles (same count, key src),
         # the previous round's aggregate already left the ranks partitioned on id, and
@@ -171,8 +174,9 @@ class _SaltedEdges:
         shuffle_parts = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if self.hot is not None or self.partitions != shuffle_parts:
             r = r.repartition(self.partitions, *self.keys)
-        contrib = self.edges.join(r, self.keys).select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
+        rank = F.col("rank") if unranked is None else F.coalesce("rank", F.lit(unranked))
+        contrib = self.edges.join(r, self.keys, "inner" if unranked is None else "left").select(
+            F.col("dst").alias("id"), (rank * F.col("w")).alias("c"))
         return contrib.groupBy("id").agg(F.sum("c").alias("total"))
 
     def release(self) -> None:
@@ -183,36 +187,34 @@ class _SaltedEdges:
 def _pagerank_rounds(edges: DataFrame, iterations: int, damping: float, seed: str,
                      keep_unreached: bool, partitions: int | None, checkpoint_every: int,
                      src: str, dst: str):
-    """Yield ``(round, ranks)`` after every round; checkpointed rounds are materialised."""
+    """Yield ``(round, ranks)`` after every round; checkpointed rounds are materialised.
+
+    With ``keep_unreached``, pages that receive nothing always hold ``1 - damping``.  Rounds know
+    that without rows for them, and only the last one's ranks list them.
+    """
     if seed not in ("sources", "all"):
         raise ValueError("seed must be 'sources' or 'all'")
     checkpoint_dir(edges.sparkSession)
     n_parts = _partitions(edges, partitions)
     flat = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     salted = _SaltedEdges(flat, n_parts)
-    all_ids = None
-    if seed == "all" or keep_unreached:
-        all_ids = vertices(flat).persist(StorageLevel.MEMORY_AND_DISK)
     if seed == "all":
-        ranks = all_ids.select("id", F.lit(1.0).alias("rank"))
+        ranks = vertices(flat).select("id", F.lit(1.0).alias("rank"))
     else:
         ranks = salted.degrees.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
     base = F.lit(1.0 - damping)
     try:
         for i in range(1, iterations + 1):
-            totals = salted.round(ranks)
-            if keep_unreached:
-                ranks = all_ids.join(totals, "id", "left").select(
-                    "id", (base + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"))
-            else:
-                ranks = totals.select("id", (base + F.lit(damping) * F.col("total")).alias("rank"))
+            totals = salted.round(ranks, 1.0 - damping if keep_unreached else None)
+            ranks = totals.select("id", (base + F.lit(damping) * F.col("total")).alias("rank"))
+            if keep_unreached and i == iterations:
+                ranks = vertices(flat).join(ranks, "id", "left").select(
+                    "id", F.coalesce("rank", base).alias("rank"))
             if i % checkpoint_every == 0 or i == iterations:
                 ranks = ranks.checkpoint(eager=True)
             yield i, ranks
     finally:
         salted.release()
-        if all_ids is not None:
-            all_ids.unpersist()
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,

@@ -27,6 +27,12 @@ def test_pagerank_small_graph(spark, rounds, expected):
         assert got[k] == pytest.approx(v, abs=1e-6)
 
 
+def test_unreached_pages_need_no_rows_between_rounds(spark):
+    edges = spark.createDataFrame([(i, 1) for i in range(1, 51)], "src long, dst long")
+    rounds = ops._pagerank_rounds(edges, 3, 0.85, "sources", True, None, 1, "src", "dst")
+    assert [ranks.count() for _, ranks in rounds] == [1, 1, 50]
+
+
 def test_pagerank_keep_unreached_small_graph(spark):
     edges = spark.createDataFrame(SMALL, "src long, dst long")
     got = _ranks(ops.pagerank(edges, keep_unreached=True))
