@@ -12,6 +12,7 @@ Word counts of the same training texts give a unigram score to compare with.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,19 @@ DISCOUNT = 0.5
 FOLDS = 10
 HEAD_WORDS = 65_536  # commonest words, whose counts every task holds
 HEAD_GRAMS = 1 << 20  # as many of the commonest grams at most, whose chances every task holds
-_SLICE_DOCS = 1500
+_COUNT_BYTES = 3 << 20  # text whose grams are counted at a time
+_SCORE_BYTES = 1 << 19  # text scored at a time; a byte takes about 100 bytes of memory
 _END = 10
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of one text and less than ``size`` bytes of further ones."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _SLICE_DOCS):
-            yield batch.slice(start, _SLICE_DOCS)
+        length = np.asarray(pc.binary_length(pc.fill_null(batch.column("text"), ""))).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(length) // size)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            if stop > start:
+                yield batch.slice(start, stop - start)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -71,7 +77,7 @@ def context_counts(training: DataFrame, docs: DataFrame) -> DataFrame:
     """``gram, n, times``: how often each byte follows the ``DEPTH`` bytes before it, in the
     texts of ``training`` and in those of ``docs``; every gram of either has a row."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in _slices(batches, _COUNT_BYTES):
             grams, n = np.unique(_grams(*_words(part.column("text")))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
@@ -183,7 +189,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         common, often, hot, gain = shared.value
         gains = np.log10(often + 0.1)
         first = TaskContext.get().partitionId() << 36
-        for part in _slices(batches):
+        for part in _slices(batches, _SCORE_BYTES):
             words, size = _words(part.column("text"))
             grams, length = _grams(words, size)
             kinds, which = np.unique(grams, return_inverse=True)
