@@ -1,6 +1,8 @@
+import datetime as dt
 import math
 
 from lumen.operators.history import running_medians
+from lumen.operators.loadtest import endpoint_history
 
 
 def rows_moved(df):
@@ -30,3 +32,15 @@ def test_running_medians_move_few_rows_per_latency(spark):
     assert {r.tick_s: r.value for r in found.collect()} == {
         i: sorted(values[:i + 1])[i // 2] for i in range(1000)}
     assert 0 < moved < 30 * len(values)
+
+
+def test_history_moves_requests_but_not_idle_seconds(spark):
+    # Requests made up for the test, two minutes apart.
+    start = dt.datetime(2024, 10, 1)
+    requests = spark.createDataFrame(
+        [("a", "GET", "/q", start + dt.timedelta(minutes=2 * i), 5.0, 200, 1) for i in range(100)],
+        "run_id string, method string, endpoint string, started_at timestamp, latency_ms double, status int, "
+        "response_bytes long")
+    found = endpoint_history(requests)
+    assert 0 < rows_moved(found) <= 5 * 100
+    assert found.count() == 2 * (99 * 120 + 1)
