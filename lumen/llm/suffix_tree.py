@@ -73,9 +73,11 @@ def _grams(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return grams, length
 
 
-def context_counts(training: DataFrame, docs: DataFrame) -> DataFrame:
+def context_counts(training: DataFrame, docs: DataFrame, apart: bool = False) -> DataFrame:
     """``gram, n, times``: how often each byte follows the ``DEPTH`` bytes before it, in the
-    texts of ``training`` and in those of ``docs``; every gram of either has a row."""
+    texts of ``training`` and in those of ``docs``; every gram of either has a row.
+
+    If ``docs`` stand ``apart``, they are the further texts: ``times`` then covers both."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, _COUNT_BYTES):
             grams, n = np.unique(_grams(*_words(part.column("text")))[0], return_counts=True)
@@ -84,7 +86,7 @@ def context_counts(training: DataFrame, docs: DataFrame) -> DataFrame:
     learnt, asked = (texts.select(F.col("text").cast("string")).mapInArrow(
         count, "gram long, n long") for texts in (training, docs))
     none = F.lit(0).cast("long")
-    return learnt.withColumn("times", none).unionByName(
+    return learnt.withColumn("times", F.col("n") if apart else none).unionByName(
         asked.select("gram", none.alias("n"), F.col("n").alias("times"))).groupBy("gram").agg(
         F.sum("n").alias("n"), F.sum("times").alias("times"))
 
@@ -155,12 +157,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
         count, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, held_out: DataFrame | None = None) -> DataFrame:
     """Score every row of ``docs`` (``doc_id, text``) with models of ``training`` (``text``).
 
     Columns: ``doc_id, n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens, base_score`` (unigram) and ``score`` (suffix tree), both log10.  Null texts
     are empty; repeated rows are scored one by one.
+
+    If ``training`` is a part of ``docs``, give the others as ``held_out``: the contexts of each
+    text are then counted once, not for each purpose.
     """
     counts = stored(word_counts(training), "word-counts")
     ends = training.count()
@@ -168,7 +173,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = (sums["n"] or 0) + ends, sums["v"] + (ends > 0)
     spark = docs.sparkSession
     head = counts.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).toArrow()
-    grams = stored(context_counts(training, docs), "gram-counts")
+    counted = context_counts(training, docs) if held_out is None else context_counts(
+        training, held_out, apart=True)
+    grams = stored(counted, "gram-counts")
     chances = tree_chances(grams)
     hot = commonest(grams, HEAD_GRAMS).join(chances, "gram").select("gram", "chance").toArrow()
     order = np.argsort(hot["gram"].to_numpy())
@@ -242,6 +249,6 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model score of every document; fold 0 of ten is never learnt from."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     fold = fold_of(F.col("doc_id"), FOLDS)
-    return score_texts(docs, docs.where(fold != 0)).select(
+    return score_texts(docs, docs.where(fold != 0), docs.where(fold == 0)).select(
         "doc_id", (fold == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
