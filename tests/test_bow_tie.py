@@ -4,8 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from lumen.operators.bow_tie import bow_tie
+from lumen.operators.bow_tie import Neighbours, bow_tie, count_links
+from lumen.session import OUTPUT_DIR_CONF
+from tests.test_graph import _join_sides
 
 
 def reached(starts, links):
@@ -74,3 +77,38 @@ def test_graphs_without_a_circle(spark):
     assert found(spark, [(2, 5), (5, 1), (None, 9)]) == {
         1: (1, 1, "core"), 2: (2, 1, "in"), 5: (5, 1, "in"), 9: (9, 1, "other")}
     assert found(spark, []) == {}
+
+
+@pytest.fixture(scope="module")
+def dense():
+    """Many links between few pages, a third of them to one page."""
+    rng = random.Random(7)
+    rows = [(rng.randrange(300), 5 if rng.random() < 0.3 else rng.randrange(300)) for _ in range(20_000)]
+    return rows + [(9, 300), (301, 9)]
+
+
+def test_rounds_store_pages_and_not_links(spark, dense, tmp_path):
+    before = spark.conf.get(OUTPUT_DIR_CONF)
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
+    try:
+        assert found(spark, dense) == plain_bow_tie(dense)
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, before)
+    stored = sum(spark.read.parquet(str(p)).count() for p in tmp_path.iterdir())
+    assert 0 < stored < len(set(dense))
+
+
+def test_links_stay_in_place(spark, dense):
+    links = spark.createDataFrame(dense, "src long, dst long")
+    sources = {a for a, _ in dense}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # links as small as these would be sent to all
+    try:
+        neighbours = Neighbours(links, count_links(links))
+        told = neighbours.of(links.select(F.col("src").alias("id")).distinct())
+        assert len(told.collect()) == sum((a != b) * (1 + (b in sources)) for a, b in dense)
+        joins = _join_sides(told._jdf.queryExecution().executedPlan())
+        neighbours.release()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any(sides[0] for sides in joins), joins
