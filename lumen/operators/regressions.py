latency_regressions: move latencies by comparison number, and once less

Symptom: 198 MB were shuffled for 26 MB of requests (1.5 million).
Evidence: Latency counts were joined twice, then dealt out twice more, each time with four texts a row.
Fix: One join finds both comparisons that a latency belongs to; one window over a numeric key then ranks it.
Effect: at 1 GB of input CPU 550 -> 370 s, shuffle 3.17 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.42 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2340 -> 1535 s, shuffle 16.77 -> 9.01 GB, spill 0.19 -> 0.00 GB, read 3.16 -> 2.58 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 534 -> 398 s, shuffle 3.17 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.42 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -24,31 +24,39 @@ def compare_with_previous_run(requests: DataFrame, limit: float = 3.0) -> DataFr
     # Stored, so that requests are read and counted once, and no task also holds what counting takes.
     stored = written(requests.groupBy(*keys, F.col("latency_ms").alias("v")).agg(
         F.count("*").alias("c"), F.min("started_at").alias("began")), "latency-counts")
-    began = stored.groupBy("run_id").agg(F.min("began").alias("began"))
-    counts = stored.where("v is not null").drop("began")
+    counted = F.when(F.col("v").isNotNull(), F.col("c"))
+    runs = stored.groupBy(*keys).agg(F.min("began").alias("began"), F.sum(counted).alias("n")).withColumn(
+        "began", F.min("began").over(Window.partitionBy("run_id"))).where("run_id is not null and n is not null")
     order = Window.partitionBy(*what).orderBy("began", "run_id")
-    pairs = counts.select(*keys).distinct().join(began, "run_id").select(
-        *keys, F.lag("run_id").over(order).alias("baseline_run_id")).where("baseline_run_id is not null")
+    # Stored too, so that the numbers of comparisons stay.  They grow with the runs: never broadcast.
+    pairs = written(runs.select(
+        *keys, F.lag("run_id").over(order).alias("baseline_run_id"), "n", F.lag("n").over(order).alias("m")).where(
+        "baseline_run_id is not null").withColumn("pair", F.monotonically_increasing_id()),
+        "compared-runs").hint("merge")
+    # Latencies of a run count in its own comparison (a) and, as baseline, in the next run's (b).  They
+    # are moved and sorted with the number of the comparison, not with its texts.
+    sides = pairs.select("pair", "n", "m", *what, F.posexplode(F.array("run_id", "baseline_run_id")).alias(
+        "side", "run_id"))
     none = F.lit(0).cast("long")
-    later = counts.join(pairs, keys).select(*keys, "baseline_run_id", "v", F.col("c").alias("a"), none.alias("b"))
-    baseline = counts.withColumnRenamed("run_id", "baseline_run_id").join(
-        pairs, ["baseline_run_id", *what]).select(
-        *keys, "baseline_run_id", "v", none.alias("a"), F.col("c").alias("b"))
-    group = [*keys, "baseline_run_id"]
-    values = later.unionByName(baseline).groupBy(*group, "v").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    upto, whole = Window.partitionBy(*group).orderBy("v"), Window.partitionBy(*group)
+    values = stored.where("v is not null").join(sides, keys).select(
+        "pair", "n", "m", "v", F.when(F.col("side") == 0, F.col("c")).otherwise(none).alias("a"),
+        F.when(F.col("side") == 1, F.col("c")).otherwise(none).alias("b"))
+    upto = Window.partitionBy("pair").orderBy("v")
+    equal = upto.rangeBetween(Window.currentRow, Window.currentRow)
     ranked = values.select(
-        *group, "v", "a", "b", F.sum("a").over(upto).alias("a_upto"), F.sum("b").over(upto).alias("b_upto"),
-        F.sum("a").over(whole).alias("n"), F.sum("b").over(whole).alias("m"))
-    same = (F.col("a") + F.col("b")).cast("double")
-    tests = ranked.groupBy(*group, "n", "m").agg(
+        "*", F.sum("a").over(upto).alias("a_upto"), F.sum("b").over(upto).alias("b_upto"),
+        F.sum("a").over(equal).alias("a_equal"), F.sum("b").over(equal).alias("b_equal"))
+    same = (F.col("a_equal") + F.col("b_equal")).cast("double")
+    tests = ranked.groupBy("pair").agg(
         F.min(F.when(F.col("a_upto") * 2 >= F.col("n"), F.col("v"))).alias("median_ms"),
         F.min(F.when(F.col("b_upto") * 2 >= F.col("m"), F.col("v"))).alias("baseline_median_ms"),
-        F.sum(F.col("a") * (F.col("b_upto") - F.col("b") / 2)).alias("wins"),
-        F.sum(same * same * same - same).alias("ties"), F.count("*").alias("distinct_values"))
+        F.sum(F.col("a") * (F.col("b_upto") - F.col("b_equal") / 2)).alias("wins"),
+        F.sum((F.col("a") + F.col("b")) * (same * same - 1)).alias("ties"),
+        (F.min("v") < F.max("v")).alias("differ")).join(pairs, "pair")
     n, m = F.col("n").cast("double"), F.col("m").cast("double")
     spread = F.sqrt((n + m + 1 - F.col("ties") / ((n + m) * (n + m - 1))) / (12 * n * m))
-    z = F.when(F.col("distinct_values") > 1, (F.col("slower_share") - 0.5) / spread)
+    z = F.when(F.col("differ"), (F.col("slower_share") - 0.5) / spread)
     verdict = F.when(F.col("z") > limit, "slower").when(F.col("z") < -limit, "faster").otherwise("same")
     return tests.withColumn("slower_share", F.col("wins") / (n * m)).withColumn("z", z).select(
-        *group, "n", "m", "median_ms", "baseline_median_ms", "slower_share", "z", verdict.alias("verdict"))
+        *keys, "baseline_run_id", "n", "m", "median_ms", "baseline_median_ms", "slower_share", "z",
+        verdict.alias("verdict"))

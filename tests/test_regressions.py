@@ -29,3 +29,27 @@ def test_copies_are_sought_only_after_requests_are_dealt_out(spark, sf_dir, monk
     plan = seen[0]._jdf.queryExecution().sparkPlan().toString()
     below = seen[0]._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(request_id#")
     assert "Aggregate" in plan and len(below) == 2 and "Aggregate" not in below[1]
+
+
+COLUMNS = "request_id long, run_id string, method string, endpoint string, started_at timestamp, latency_ms double"
+
+
+def test_requests_without_run_method_or_endpoint_are_not_compared(spark):
+    start = datetime(2024, 10, 1)
+    # Requests made up for the test; equal latencies in both runs, and keys that are missing.
+    keys = [("a", "GET", "/x"), ("b", "GET", "/x"), (None, "GET", "/x"), ("a", None, "/x"), ("b", None, "/x"),
+            ("a", "GET", None), ("b", "GET", None)]
+    rows = [(100 * day + i, *key, start + timedelta(days=day), float(i // 2 + day))
+            for day, key in enumerate(keys) for i in range(6)]
+    got = compare_with_previous_run(spark.createDataFrame(rows, COLUMNS)).collect()
+    # Latencies 1 1 2 2 3 3 against 0 0 1 1 2 2: 24 of 36 pairs are slower, 8 are equal.
+    assert [(r.run_id, r.baseline_run_id, r.n, r.m, r.median_ms, r.baseline_median_ms) for r in got] == [
+        ("b", "a", 6, 6, 2.0, 1.0)]
+    assert abs(got[0].slower_share - 28 / 36) < 1e-12
+
+
+def test_latencies_move_twice_and_without_broadcasts(spark):
+    requests = spark.createDataFrame([(1, "a", "GET", "/x", datetime(2024, 10, 1), 1.0)], COLUMNS)
+    plan = compare_with_previous_run(requests)._jdf.queryExecution().executedPlan().toString()
+    # Two shuffles of latencies, to find their comparisons and to sort them there, and two of comparisons.
+    assert plan.count("Exchange hashpartitioning") == 4 and "BroadcastExchange" not in plan
