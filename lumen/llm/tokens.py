@@ -10,6 +10,7 @@ texts that may hold special-token strings go through it whole.
 from __future__ import annotations
 
 import functools
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,13 @@ def _closes_word(path: str) -> np.ndarray:
     return closes
 
 
+@functools.lru_cache(maxsize=2)
+def _ignores_case(path: str) -> bool:
+    """Whether the tokenizer makes letters small before anything else sees them."""
+    normalizer = load_tokenizer(path).normalizer
+    return normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+
+
 def ragged_take(values: np.ndarray, offsets: np.ndarray, index: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows ``index`` of a ragged array given as (values, offsets)."""
@@ -59,7 +67,8 @@ def _encode_letters(words: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]
     tokenizer, parts = load_tokenizer(path), [np.zeros(0, dtype=np.uint32)]
     for start in range(0, len(words), _JOINED_WORDS):
         text = " ".join(words[start:start + _JOINED_WORDS].to_pylist())
-        parts.append(np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
+        encoded, = tokenizer.encode_batch_fast([text], add_special_tokens=False)  # ids without text positions
+        parts.append(np.array(encoded.ids, np.uint32))
     flat = np.concatenate(parts)
     ends = np.flatnonzero(_closes_word(path)[flat]) + 1
     if len(ends) != len(words):  # the tokenizer's tables class some letter differently
@@ -100,12 +109,16 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """
     texts = pc.fill_null(texts, "")
     special = pc.match_substring(texts, SPECIAL_MARK).to_numpy(zero_copy_only=False)
-    split = pc.ascii_split_whitespace(pc.if_else(pa.array(special), "", texts))
-    words = split.flatten()
+    plain = pc.if_else(pa.array(special), "", texts)
+    if _ignores_case(path):  # fewer distinct words; texts that go through the tokenizer whole keep their case
+        plain = pc.ascii_lower(plain)
+    split = pc.ascii_split_whitespace(plain)
+    words, starts = split.flatten(), np.asarray(split.offsets) - split.offsets[0].as_py()
     coded = pc.if_else(pc.equal(pc.binary_length(words), 0), "", words).dictionary_encode()
+    del plain, split, words  # large, and not needed while words are encoded
     word_ids, word_at = _encode_words(coded.dictionary, path)
     flat, at = ragged_take(word_ids, word_at, np.asarray(coded.indices))
-    offsets = at[np.asarray(split.offsets) - split.offsets[0].as_py()]
+    offsets = at[starts]
     if not special.any():
         return flat, offsets
     whole_ids, whole_at = _encode_each(texts.filter(pa.array(special)).to_pylist(), path)
