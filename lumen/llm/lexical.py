@@ -27,6 +27,7 @@ from lumen.sources.tables import read_table
 
 TOP = 20
 BLOCK_POSTINGS = 200_000  # about so many pairs of a document and a term make a block
+TASK_POSTINGS = 500_000  # about so many of them are gathered by one task
 BROADCAST_ROWS = 1_000_000  # query terms or strata: at most so many are held by every task
 FIRST_VISITS = 2  # blocks that every query visits before there is a threshold
 GROUP_QUERIES = 1000  # queries that visit a block together
@@ -90,9 +91,11 @@ def stratified_index(postings: DataFrame, docs: int, terms: int) -> DataFrame:
     placed = postings.withColumn("m", 75 + F.expr(f"({25 * docs} * n) div {max(terms, 1)}"))
     blocks = stored(placed.groupBy("m").agg(
         F.ceil(F.count("*") / BLOCK_POSTINGS).alias("blocks")), "strata")
-    return placed.join(held_if_small(blocks), "m").withColumn(
-        "block", F.pmod(F.xxhash64("row"), F.col("blocks"))).groupBy("m", "block", "term", "tf").agg(
-        F.collect_list(F.struct("row", "doc_id")).alias("docs"))
+    blocked = placed.join(held_if_small(blocks), "m").select(
+        "m", F.pmod(F.xxhash64("row"), F.col("blocks")).alias("block"), "term", "tf", "row", "doc_id")
+    # Dealt by block first: gathering within file splits sorts whole splits and hardly shrinks them.
+    return blocked.repartition(postings.count() // TASK_POSTINGS + 1, "m", "block").groupBy(
+        "m", "block", "term", "tf").agg(F.collect_list(F.struct("row", "doc_id")).alias("docs"))
 
 
 def block_bounds(index: DataFrame, asked: DataFrame) -> DataFrame:

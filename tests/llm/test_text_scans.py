@@ -141,3 +141,13 @@ def test_licenses_equal_a_search_word_by_word(spark, docs, none):
         "apache,apache-2.0", "cc-by,mit", "", "", "cc-by", "cc-by,cc-by-nc-4.0", "isc", ""]
     assert by_id[1006].score > 0.9 and by_id[1004].score == 0.5 and by_id[1007].score == 0
     assert licenses.license_report(none).count() == 0
+
+
+def test_postings_are_gathered_only_after_they_are_dealt_by_block(spark, monkeypatch):
+    monkeypatch.setattr(lexical, "TASK_POSTINGS", 2)
+    docs = spark.createDataFrame([(1, "a b a"), (2, "a b"), (2, "a b"), (3, None)], "doc_id long, text string")
+    index = lexical.stratified_index(lexical.term_counts(docs), 3, 7)
+    above, below = index._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(m#")
+    assert "collect_list" in above and "collect_list" not in below and ", 4), REPARTITION_BY_NUM" in below
+    assert sorted((r.term, r.tf, sorted(d.doc_id for d in r.docs)) for r in index.collect()) == [
+        ("a", 1, [2, 2]), ("a", 2, [1]), ("b", 1, [1]), ("b", 1, [2, 2])]
